@@ -44,3 +44,39 @@ RANGES_PIVOT_SQL = "SELECT " + ", ".join(
 ) + " FROM feature_ranges"
 
 INGEST_ORDER = _order(TRIM_MODEL)
+
+# Clean readings with the 34 range-scaled values v0..v33.
+SCALED_CLEAN_SQL = (
+    "SELECT c.*, "
+    + ", ".join(
+        f"(coalesce(CAST(c.{f} AS DOUBLE), 0.0) - rg.{f}_lo) / (rg.{f}_hi - rg.{f}_lo) AS v{i}"
+        for i, f in enumerate(FEATURES)
+    )
+    + f" FROM ({CLEAN_READINGS_SQL}) c, ({RANGES_PIVOT_SQL}) rg"
+)
+
+# Initial centroids as cluster, c0..c33.
+CENTROIDS_SQL = "SELECT cluster, " + ", ".join(
+    f"CAST({f} AS DOUBLE) AS c{i}" for i, f in enumerate(FEATURES)
+) + " FROM initial_centroids"
+
+# Squared distance of a scaled row ``s`` to a centroid ``k``, summed in feature order.
+D2_EXPR = " + ".join(f"(s.v{i} - k.c{i}) * (s.v{i} - k.c{i})" for i in range(len(FEATURES)))
+
+# Nearest initial centroid of every clean reading (ties to the lowest id).
+NEAREST_SQL = f"""
+SELECT * EXCLUDE (rn_) FROM (
+  SELECT s.serial_number, s.date, s.vault_id, s.model, s.failure, k.cluster, {D2_EXPR} AS d2,
+         row_number() OVER (PARTITION BY s.serial_number, s.date ORDER BY {D2_EXPR}, k.cluster) AS rn_
+  FROM ({SCALED_CLEAN_SQL}) s, ({CENTROIDS_SQL}) k) WHERE rn_ = 1
+"""
+
+# Each drive's latest clean reading with its nearest centroid.
+LATEST_NEAREST_SQL = f"""
+SELECT * EXCLUDE (rn2_) FROM (
+  SELECT n.*, row_number() OVER (PARTITION BY serial_number ORDER BY date DESC) AS rn2_ FROM ({NEAREST_SQL}) n)
+WHERE rn2_ = 1
+"""
+
+MEAN_VECTOR_SQL = "[" + ", ".join(f"avg(s.v{i})" for i in range(len(FEATURES))) + "]"
+CENTROID_VECTOR_SQL = "[" + ", ".join(f"k.c{i}" for i in range(len(FEATURES))) + "]"
