@@ -112,6 +112,13 @@ SCALED_READINGS_SQL = (
 )
 
 
+SCALED_READINGS_STREAM_SQL = (
+    "SELECT serial_number, date, vault_id, ingest_batch, ["
+    + ", ".join(f"v{i}" for i in range(len(FEATURES)))
+    + f"] AS features FROM ({SCALED_CLEAN_SQL})"
+)
+
+
 def centroid_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Initial centroids as cluster id and one 34-value vector."""
     return centroid_table(tables.initial_centroids(spark, tables_dir))

@@ -4,7 +4,7 @@ readings arriving as files, with a 31-day event-time watermark.
 * The watermark is declared on ``date`` before anything is filtered, so
   healthy readings move it forward too.
 * Failure rows are expanded to their 30 windows; de-duplication on
-  (serial_number, date, window) and the count per (vault, window) both drop
+  (serial_number, date, window) -- the window being the only event-time key -- and the count per (vault, window) both drop
   a (row, window) pair only when that window ended at or before the
   watermark, which is how a late row still counts in its open windows.
 * Update mode: each trigger writes the changed counts to an epoch log
@@ -29,9 +29,9 @@ def failure_window_counts(readings: DataFrame, watermark: str = "31 days", windo
         readings.filter(F.col("date").isNotNull())
         .withWatermark("date", watermark)
         .filter(F.col("failure") == 1)
-        .select("vault_id", "serial_number", "date",
+        .select("vault_id", "serial_number", F.unix_micros("date").alias("date_us"),
                 F.window("date", f"{window_days} days", "1 day").alias("window"))
-        .dropDuplicates(["serial_number", "date", "window"])
+        .dropDuplicates(["serial_number", "date_us", "window"])
         .groupBy("vault_id", "window")
         .agg(F.count(F.lit(1)).alias("total_failures"))
         .select("vault_id", F.col("window.start").alias("window_start"), "total_failures")
