@@ -199,4 +199,5 @@ def centers_frame(spark, centers: Centers, extra: dict[str, dict[int, object]] |
     schema = "cluster int, " + ", ".join(f"{n} {extra_types.get(n, 'bigint')}" for n in names)
     schema = schema + (", " if names else "") + "centroid array<double>"
     rows = [(cid, *[extra[n][cid] for n in names], vec) for cid, vec in centers]
-    return spark.createDataFrame(rows, schema)
+    # k rows: one partition, so that a saved centre set is one small file
+    return spark.createDataFrame(rows, schema).coalesce(1)
