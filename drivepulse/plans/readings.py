@@ -20,9 +20,11 @@ def write_clean_table(clean: DataFrame, path: str) -> None:
     Re-running with the same input rewrites the same day folders with the
     same rows, so a retry or restart leaves the table as it was.
     """
+    # Range-partitioned on (day, drive): a large day spreads over several
+    # tasks instead of landing in one, and each task writes few day folders.
     (
         clean.withColumn("day", F.date_format(utc_day("date"), "yyyy-MM-dd"))
-        .repartition("day")
+        .repartitionByRange("day", "serial_number")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

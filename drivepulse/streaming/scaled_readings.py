@@ -22,7 +22,7 @@ from drivepulse.operators.readings import pick_lowest_batch
 from drivepulse.schema import FEATURES, READINGS_SCHEMA
 from drivepulse.session import new_work_dir
 from drivepulse.sources import tables
-from drivepulse.streaming.common import file_stream, run_until_caught_up
+from drivepulse.streaming.common import file_stream, run_until_caught_up, table_source
 
 TABLE_SCHEMA = T.StructType(
     [
@@ -93,5 +93,6 @@ def scaled_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final scaled-readings table after the readings table has streamed in."""
     bounds = scaling.collect_ranges(tables.feature_ranges(spark, tables_dir))
     work = new_work_dir(spark, "scaled-stream")
-    out = run_scaled_stream(spark, tables_dir, bounds, f"{work}/table", f"{work}/checkpoint", "drive_readings.parquet")
+    folder, name = table_source(tables_dir, "drive_readings")
+    out = run_scaled_stream(spark, folder, bounds, f"{work}/table", f"{work}/checkpoint", name)
     return out.select("serial_number", "date", "vault_id", "ingest_batch", "features")

@@ -15,7 +15,7 @@ from drivepulse.functions.text import words
 from drivepulse.schema import TEXT_SCHEMA
 from drivepulse.session import new_work_dir
 from drivepulse.sources.versions import VersionStore
-from drivepulse.streaming.common import file_stream, run_until_caught_up
+from drivepulse.streaming.common import file_stream, run_until_caught_up, table_source
 
 
 def run_word_count_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -39,4 +39,5 @@ def run_word_count_stream(spark: SparkSession, source: str, out_dir: str, checkp
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final running word count after the text lines table has streamed in."""
     work = new_work_dir(spark, "word-count-stream")
-    return run_word_count_stream(spark, tables_dir, f"{work}/counts", f"{work}/checkpoint", "text_lines.parquet")
+    folder, name = table_source(tables_dir, "text_lines")
+    return run_word_count_stream(spark, folder, f"{work}/counts", f"{work}/checkpoint", name)
