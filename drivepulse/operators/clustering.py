@@ -156,6 +156,52 @@ def cluster_sums(assigned: DataFrame, values: Sequence[str] | None = None,
     return {int(r["cluster"]): (float(r["_n"]), [float(r[n]) for n in names]) for r in rows}
 
 
+def assign_and_sum(points: DataFrame, centers: Centers, values: Sequence[str] | None = None,
+                   max_collected_rows: int = 20_000) -> dict[int, tuple[float, list[float]]]:
+    """Per cluster (count, per-feature sums) of the points' nearest centres, in one pass.
+
+    Each task assigns its rows and keeps one running (count, sums) per
+    cluster, so a task emits at most ``k`` rows.  When ``partitions * k``
+    stays within ``max_collected_rows`` those partials are summed on the
+    driver (a single stage, no shuffle); otherwise Spark sums them per
+    cluster and feature first.  Null values add nothing to a sum, as in a
+    Spark ``sum``; assignment and tie rule equal ``nearest``.
+    """
+    names = list(values) if values is not None else value_names()
+    ids = np.array([c for c, _ in centers], dtype=np.int32)
+    mat = np.array([v for _, v in centers], dtype=np.float64)
+    squared_distances, blocks = _distance_kernels(_BLOCK_CELLS)
+
+    def partial(batches):
+        n = np.zeros(len(ids))
+        sums = np.zeros_like(mat)
+        for pdf in batches:
+            x = np.column_stack([pdf[c].to_numpy(dtype=np.float64, na_value=np.nan) for c in names])
+            for a, b in blocks(x.shape[0], len(ids)):
+                j = np.argmin(squared_distances(x[a:b], mat), axis=1)
+                np.add.at(n, j, 1.0)
+                np.add.at(sums, j, np.nan_to_num(x[a:b], nan=0.0))
+        used = n > 0
+        yield pd.DataFrame({"cluster": ids[used], "n": n[used], "sums": list(sums[used])})
+
+    parts = points.select(*names).mapInPandas(partial, "cluster int, n double, sums array<double>")
+    if parts.rdd.getNumPartitions() * len(ids) <= max_collected_rows:
+        out: dict[int, tuple[float, np.ndarray]] = {}
+        for r in parts.collect():
+            n0, s0 = out.get(int(r["cluster"]), (0.0, np.zeros(len(names))))
+            out[int(r["cluster"])] = (n0 + float(r["n"]), s0 + np.array(r["sums"], dtype=np.float64))
+        return {c: (n, [float(v) for v in s]) for c, (n, s) in out.items()}
+    counts = {int(r["cluster"]): float(r["n"]) for r in parts.groupBy("cluster").agg(F.sum("n").alias("n")).collect()}
+    cells = (
+        parts.select("cluster", F.posexplode("sums").alias("i", "v"))
+        .groupBy("cluster", "i").agg(F.sum("v").alias("v")).collect()
+    )
+    out2 = {c: [0.0] * len(names) for c in counts}
+    for r in cells:
+        out2[int(r["cluster"])][int(r["i"])] = float(r["v"])
+    return {c: (counts[c], out2[c]) for c in counts}
+
+
 def mean_update(centers: Centers, sums: dict[int, tuple[float, list[float]]]) -> tuple[Centers, dict[int, int]]:
     """New centres: the mean of the assigned vectors, or the old centre when none."""
     new: Centers = []

@@ -202,3 +202,19 @@ def test_stream_redelivery_changes_nothing(spark, few_envelopes, tmp_path):
     answers, _, _ = _expected_stream(few_envelopes)
     got = sorted(tuple(r) for r in engine.answer_rows().select("seq_id", "cluster_id", "size").collect())
     assert got == sorted(answers)
+
+
+@pytest.mark.parametrize("limit", [0, 20_000])
+def test_assign_and_sum_equals_assign_then_sum(spark, few_days, limit):
+    """Both paths of the one-pass sums (driver-side and Spark-side totals)
+    equal assigning first and summing with a Spark aggregate."""
+    from drivepulse.operators import clustering as CL
+
+    scaled, centers = clustering._inputs(spark, few_days, ["serial_number", "date"])
+    points = scaled.select(*clustering.VALUES).repartition(3)
+    one_pass = CL.assign_and_sum(points, centers, max_collected_rows=limit)
+    two_step = CL.cluster_sums(CL.assign(points, centers))
+    assert set(one_pass) == set(two_step)
+    for cid, (n, sums) in two_step.items():
+        assert one_pass[cid][0] == n
+        np.testing.assert_allclose(one_pass[cid][1], sums, rtol=1e-12, atol=1e-12)
