@@ -7,16 +7,15 @@ sum of the weights of all n-grams in it.  The weights are dealt into shards of
 bounded size; every shard is matched with all documents and the partial sums
 add up to each document's perplexity.
 
-A document passes if its perplexity lies within the quantiles of trusted
+A document passes if its perplexity is at most a high quantile of the trusted
 documents of its language; a language without trusted documents takes the
-quantiles over all trusted ones.  Texts are padded by line breaks.  Null and
+quantile over all trusted ones.  Texts are padded by line breaks.  Null and
 empty texts have perplexity 1 and fail, as they hold nothing to learn from.
 Without any trusted document nothing can be judged and everything passes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +31,11 @@ ORDER = 4
 TRUSTED_DOCUMENTS = 200_000
 #: N-gram weights that one pass over the documents holds.
 SHARD_WEIGHTS = 1_000_000
-LOW_QUANTILE, HIGH_QUANTILE = 0.002, 0.995
+HIGH_QUANTILE = 0.998
+#: Characters of typical perplexity that every text is taken to have besides its own, as short texts vary much.
+TYPICAL_CHARS = 200
+#: Trusted texts are known to the model, so unseen good ones score a little higher.
+TOLERANCE = 1.04
 
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 _START = "\n" * (ORDER - 1)
@@ -140,7 +143,7 @@ class WeightShard:
 
 
 def perplexities(docs: DataFrame, weights: DataFrame, unseen: float) -> DataFrame:
-    """``(doc_id, lang, perplexity)`` of every document, by character."""
+    """``(doc_id, lang, chars, perplexity)`` of every document, by character."""
     shards = max(1, -(-weights.count() // SHARD_WEIGHTS))
     sums = None
     for i in range(shards):
@@ -159,4 +162,48 @@ def perplexities(docs: DataFrame, weights: DataFrame, unseen: float) -> DataFram
     if shards > 1:
         sums = sums.groupBy("doc_id", "lang", "chars").agg(F.sum("log").alias("log"))
     mean = F.when(F.col("chars") == 0, 0.0).otherwise(-unseen - F.col("log") / F.col("chars"))
-    return sums.select("doc_id", "lang", F.exp(mean).alias("perplexity"))
+    return sums.select("doc_id", "lang", "chars", F.exp(mean).alias("perplexity"))
+
+
+def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """``(doc_id, lang, perplexity, highest, accepted)`` of every document.
+
+    ``trusted_ids`` has one column doc_id and at most TRUSTED_DOCUMENTS rows.
+    """
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "perplexities")
+    weights, unseen = fit(docs.join(F.broadcast(trusted_ids), "doc_id", "left_semi"))
+    perplexities(docs, weights, unseen).write.parquet(path)
+    scored = spark.read.parquet(path).withColumn("language", F.coalesce("lang", F.lit("")))
+    trusted = scored.where("chars > 0").join(F.broadcast(trusted_ids), "doc_id", "left_semi")
+    typical = trusted.groupBy("language").agg(F.median("perplexity").alias("typical"))
+    overall = trusted.agg(F.median("perplexity")).first()[0] or 1.0
+
+    def steadied(rows: DataFrame) -> DataFrame:
+        level = F.coalesce("typical", F.lit(overall))
+        share = F.col("chars") / (F.col("chars") + TYPICAL_CHARS)
+        return rows.join(typical, "language", "left").withColumn("perplexity", F.pow("perplexity", share) * F.pow(level, 1 - share))
+
+    high = F.percentile_approx("perplexity", HIGH_QUANTILE, 10_000) * TOLERANCE
+    known = steadied(trusted)
+    limits = known.groupBy("language").agg(high.alias("highest"))
+    anywhere = known.agg(high).first()[0]
+    judged = steadied(scored).join(limits, "language", "left").withColumn("highest", F.coalesce("highest", F.lit(anywhere)))
+    accepted = (F.col("chars") > 0) & F.coalesce(F.col("perplexity") <= F.col("highest"), F.lit(True))
+    return judged.select("doc_id", "lang", "perplexity", "highest", accepted.alias("accepted"))
+
+
+def trusted_documents(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
+    """Up to ``most`` ids of documents that people marked as good."""
+    return labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+
+def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that read like trusted text of their language."""
+    judged = judge(docs, trusted_documents(labels))
+    return docs.join(judged.where("accepted").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity and verdict of all documents."""
+    return judge(read_table(spark, tables_dir, "documents"), trusted_documents(read_table(spark, tables_dir, "labels")))
