@@ -2,7 +2,7 @@
 
 The model predicts each character from the ones before it.  It is estimated
 from n-gram counts of trusted documents by aggregations and joins, and stored
-as one weight for each n-gram, so that the log probability of a text is the
+as weights of each n-gram, so that the log probability of a text is the
 sum of the weights of all n-grams in it.  The weights are dealt into shards of
 bounded size; every shard is matched with all documents and the partial sums
 add up to each document's perplexity.
@@ -79,10 +79,11 @@ def _discounts(counts: DataFrame) -> list[float]:
 
 
 def fit(trusted: DataFrame) -> tuple[DataFrame, float]:
-    """``(gram, weight)`` for all n-grams up to ORDER, and the log probability of an unseen character.
+    """``(gram, gain, leave)`` for all n-grams up to ORDER, and the log probability of an unseen character.
 
-    A weight holds the gain over the shorter context if the n-gram ends in the
-    predicted character, plus the cost of leaving the n-gram as a context.
+    ``gain`` is what the n-gram adds to the log probability of its last
+    character over the next shorter one; ``leave`` is the cost of using it as
+    the context of a character.
     """
     spark = trusted.sparkSession
     path = new_work_dir(spark, "character-model")
@@ -109,36 +110,40 @@ def fit(trusted: DataFrame) -> tuple[DataFrame, float]:
         scored = scored.withColumn("p", (F.col("n") - taken) / F.col("total") + F.col("below"))
         scored.select("gram", "context", "left", "p", F.log(F.col("p") / F.col("below")).alias("gain")).write.parquet(f"{path}/scored-{size}")
         lower = spark.read.parquet(f"{path}/scored-{size}")
+    none = F.lit(0.0)
     levels = [spark.read.parquet(f"{path}/scored-{size}") for size in range(1, ORDER + 1)]
-    weights = levels[0].select("gram", F.col("gain").alias("weight"))
+    weights = levels[0].select("gram", "gain", none.alias("leave"))
     for level in levels[1:]:
-        contexts = level.groupBy("context").agg(F.log(F.first("left")))
-        weights = weights.union(level.select("gram", "gain")).union(contexts)
-    weights.groupBy("gram").agg(F.sum("weight").alias("weight")).write.parquet(f"{path}/weights")
+        contexts = level.groupBy("context").agg(none, F.log(F.first("left")))
+        weights = weights.union(level.select("gram", "gain", none)).union(contexts)
+    weights.groupBy("gram").agg(F.sum("gain").alias("gain"), F.sum("leave").alias("leave")).write.parquet(f"{path}/weights")
     return spark.read.parquet(f"{path}/weights"), unseen
 
 
 class WeightShard:
     """Sorted keys and weights of some n-grams, by length."""
 
-    def __init__(self, grams: list[str], weights: list[float]):
+    def __init__(self, grams: list[str], gains: list[float], leaves: list[float]):
         self.tables = []
         sizes = np.array([len(g) for g in grams])
-        weights = np.array(weights, np.float64)
         for size in range(1, ORDER + 1):
             own = np.flatnonzero(sizes == size)
             if len(own):
                 keys = _gram_keys(_codes("".join(grams[i] for i in own)), size)[::size]
-                order = np.argsort(keys)
-                self.tables.append((size, keys[order], weights[own][order]))
+                own = own[np.argsort(keys)]
+                self.tables.append((size, np.sort(keys), np.array(gains)[own], np.array(leaves)[own]))
 
     def total(self, codes: np.ndarray) -> float:
-        """Summed weights of the n-grams of a padded text; the last character is no context."""
+        """Summed weights of a padded text: gains up to every letter, costs of leaving what stands before it."""
         total = 0.0
-        for size, keys, weights in self.tables:
-            grams = _gram_keys(codes[ORDER - size :], size)
+        for size, keys, gains, leaves in self.tables:
+            before = size < ORDER
+            grams = _gram_keys(codes[ORDER - size - before :], size)
             at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-            total += float(weights[at][keys[at] == grams].sum())
+            known = keys[at] == grams
+            total += float(gains[at[before:]][known[before:]].sum())
+            if before:
+                total += float(leaves[at[:-1]][known[:-1]].sum())
         return total
 
 
@@ -148,7 +153,7 @@ def perplexities(docs: DataFrame, weights: DataFrame, unseen: float) -> DataFram
     sums = None
     for i in range(shards):
         part = weights.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == i).toArrow()
-        shard = WeightShard(part["gram"].to_pylist(), part["weight"].to_pylist())
+        shard = WeightShard(*(part[c].to_pylist() for c in ("gram", "gain", "leave")))
 
         def run(batches: Iterator[pa.RecordBatch], shard: WeightShard = shard) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -176,8 +181,10 @@ def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     perplexities(docs, weights, unseen).write.parquet(path)
     scored = spark.read.parquet(path).withColumn("language", F.coalesce("lang", F.lit("")))
     trusted = scored.where("chars > 0").join(F.broadcast(trusted_ids), "doc_id", "left_semi")
-    typical = trusted.groupBy("language").agg(F.median("perplexity").alias("typical"))
-    overall = trusted.agg(F.median("perplexity")).first()[0] or 1.0
+    middle = F.percentile_approx("perplexity", 0.5, 10_000)
+    # Both tables by language have at most as many rows as there are trusted documents.
+    typical = F.broadcast(trusted.groupBy("language").agg(middle.alias("typical")))
+    overall = trusted.agg(middle).first()[0] or 1.0
 
     def steadied(rows: DataFrame) -> DataFrame:
         level = F.coalesce("typical", F.lit(overall))
@@ -186,7 +193,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
 
     high = F.percentile_approx("perplexity", HIGH_QUANTILE, 10_000) * TOLERANCE
     known = steadied(trusted)
-    limits = known.groupBy("language").agg(high.alias("highest"))
+    limits = F.broadcast(known.groupBy("language").agg(high.alias("highest")))
     anywhere = known.agg(high).first()[0]
     judged = steadied(scored).join(limits, "language", "left").withColumn("highest", F.coalesce("highest", F.lit(anywhere)))
     accepted = (F.col("chars") > 0) & F.coalesce(F.col("perplexity") <= F.col("highest"), F.lit(True))
