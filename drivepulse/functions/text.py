@@ -27,4 +27,4 @@ def integer_or_zero(word: Column | str) -> Column:
 def normalized_name(name: Column | str) -> Column:
     """Lower case, outer white space removed, inner runs of white space as one space."""
     c = F.col(name) if isinstance(name, str) else name
-    return F.regexp_replace(F.regexp_replace(F.lower(c), r"^\s+|\s+$", ""), r"\s+", " ")
+    return F.regexp_replace(F.regexp_replace(F.lower(c), r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")

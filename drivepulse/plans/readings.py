@@ -12,6 +12,7 @@ from drivepulse.operators import readings as R
 from drivepulse.plans.sqltext import FEATURE_LIST, INGEST_ORDER, TRIM_MODEL
 from drivepulse.session import new_work_dir
 from drivepulse.sources import tables
+from drivepulse.sources.tables import read_if_present
 
 
 def write_clean_table(clean: DataFrame, path: str) -> None:
@@ -43,9 +44,18 @@ def ingest_readings(spark: SparkSession, raw: DataFrame, clean_path: str, quaran
 
     Both are written (clean by day, quarantine appended per ingest batch
     with the same overwrite rule) and the clean table is returned as read
-    back from storage.
+    back from storage.  A later delivery is merged with the stored rows of the
+    days it touches; the merged days are written aside first, because a table
+    cannot be read while it is overwritten.
     """
-    write_clean_table(R.ingest(raw), clean_path)
+    clean = R.ingest(raw)
+    if read_if_present(spark, clean_path) is not None:
+        days = clean.select(utc_day("date").alias("date")).distinct()
+        stored = read_clean_table(spark, clean_path).join(days, "date", "left_semi").select(*S.READINGS_COLUMNS)
+        merged = new_work_dir(spark, "merged-days")
+        R.ingest(stored.unionByName(clean.select(*S.READINGS_COLUMNS))).write.parquet(merged)
+        clean = spark.read.parquet(merged)
+    write_clean_table(clean, clean_path)
     (
         R.quarantine(raw)
         .write.mode("overwrite")

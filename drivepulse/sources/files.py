@@ -8,6 +8,7 @@ Readers always apply the fixed schema: no inference, so values above
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drivepulse import schema as S
 
@@ -29,8 +30,27 @@ def write_readings_csv(readings: DataFrame, path: str) -> None:
     readings.select(*S.READINGS_COLUMNS).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+#: What the reader puts for a quoted empty field, so that it can be told from null.
+_EMPTY_TEXT = "\x01empty"
+_CSV_READ_OPTIONS = _CSV_OPTIONS | {"emptyValue": _EMPTY_TEXT, "multiLine": "true", "mode": "FAILFAST"}
+
+
+def _with_empty_text(rows: DataFrame) -> DataFrame:
+    texts = [f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
+
+
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(S.READINGS_SCHEMA).options(**_CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    """Values may hold line breaks, so a file is read by one task: keep files small."""
+    return _with_empty_text(spark.read.schema(S.READINGS_SCHEMA).options(**_CSV_READ_OPTIONS).csv(path))
+
+
+def stream_readings_csv(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Readings from header CSV files as they arrive in a folder."""
+    reader = spark.readStream.schema(S.READINGS_SCHEMA).options(**_CSV_READ_OPTIONS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _with_empty_text(reader.csv(path))
 
 
 def write_envelopes_json(batches: DataFrame, path: str) -> None:

@@ -6,6 +6,7 @@ types fails loudly instead of being coerced.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from drivepulse import schema as S
@@ -22,6 +23,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) ->
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None
+
+
 def drive_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "drive_readings", S.READINGS_SCHEMA)
 

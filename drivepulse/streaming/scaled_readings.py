@@ -93,6 +93,6 @@ def scaled_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final scaled-readings table after the readings table has streamed in."""
     bounds = scaling.collect_ranges(tables.feature_ranges(spark, tables_dir))
     work = new_work_dir(spark, "scaled-stream")
-    folder, name = table_source(tables_dir, "drive_readings")
+    folder, name = table_source(spark, tables_dir, "drive_readings")
     out = run_scaled_stream(spark, folder, bounds, f"{work}/table", f"{work}/checkpoint", name)
     return out.select("serial_number", "date", "vault_id", "ingest_batch", "features")

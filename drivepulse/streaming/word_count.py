@@ -39,5 +39,5 @@ def run_word_count_stream(spark: SparkSession, source: str, out_dir: str, checkp
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final running word count after the text lines table has streamed in."""
     work = new_work_dir(spark, "word-count-stream")
-    folder, name = table_source(tables_dir, "text_lines")
+    folder, name = table_source(spark, tables_dir, "text_lines")
     return run_word_count_stream(spark, folder, f"{work}/counts", f"{work}/checkpoint", name)
