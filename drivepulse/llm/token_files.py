@@ -51,6 +51,7 @@ class ByteEncoder:
     """
 
     pieces = re.compile(r" (?=\S)")
+    other_spaces = re.compile(r" (?!\S)")
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -64,7 +65,8 @@ class ByteEncoder:
     def encode(self, text: str) -> np.ndarray:
         if any(s in text for s in self.special):
             return np.frombuffer(self._ids(text), "<u4")
-        first, *rest = self.pieces.split(text)
+        # Plain splitting is faster and does the same where a visible character follows every space.
+        first, *rest = self.pieces.split(text) if self.other_spaces.search(text) else text.split(" ")
         return np.frombuffer(b"".join([self._ids(first), *map(self.inner.__getitem__, rest)]), "<u4")
 
 
