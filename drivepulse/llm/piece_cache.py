@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-#: Pieces kept by one Python worker, about 100 MB.
-MOST_PIECES = 400_000
+#: Pieces kept by one Python worker, about 200 MB.
+MOST_PIECES = 1_000_000
+#: Characters of the longest piece that is kept.
+LONGEST_PIECE = 64
 
 
 class PieceCache(dict):
@@ -22,12 +24,15 @@ class PieceCache(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.encode(piece)
-        if len(piece) <= 64:
-            if len(self) < MOST_PIECES:
-                self[piece] = ids
-            else:
-                self.turned_away += 1
-                if self.turned_away > 20 * MOST_PIECES:
-                    self.turned_away = 0
-                    self.clear()
+        self.keep([piece], [ids])
         return ids
+
+    def keep(self, pieces: list[str], ids: list[bytes]) -> None:
+        """Add pieces encoded elsewhere, as far as there is room."""
+        if len(self) + len(pieces) <= MOST_PIECES:
+            self.update((p, i) for p, i in zip(pieces, ids) if len(p) <= LONGEST_PIECE)
+            return
+        self.turned_away += len(pieces)
+        if self.turned_away > 20 * MOST_PIECES:
+            self.turned_away = 0
+            self.clear()

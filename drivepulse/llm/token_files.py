@@ -23,6 +23,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,8 @@ class ByteEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.size = self.tokenizer.get_vocab_size()
         self.inner = PieceCache(lambda piece: self._ids(" " + piece))
+        self.leads = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.leads[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -65,9 +68,26 @@ class ByteEncoder:
     def encode(self, text: str) -> np.ndarray:
         if any(s in text for s in self.special):
             return np.frombuffer(self._ids(text), "<u4")
-        # Plain splitting is faster and does the same where a visible character follows every space.
-        first, *rest = self.pieces.split(text) if self.other_spaces.search(text) else text.split(" ")
-        return np.frombuffer(b"".join([self._ids(first), *map(self.inner.__getitem__, rest)]), "<u4")
+        if self.other_spaces.search(text):
+            first, *rest = self.pieces.split(text)
+            parts = map(self.inner.__getitem__, rest)
+        else:
+            first, *rest = text.split(" ")
+            parts = list(map(self.inner.get, rest))
+            new = [i for i, ids in enumerate(parts) if ids is None]
+            for i, ids in zip(new, self._learn([rest[i] for i in new])):
+                parts[i] = ids
+        return np.frombuffer(b"".join([self._ids(first), *parts]), "<u4")
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """Encode new words in one call; a token that starts with a space starts the next word."""
+        if not words:
+            return []
+        ids = self._ids(" " + " ".join(words))
+        places = (4 * np.flatnonzero(self.leads[np.frombuffer(ids, "<u4")])).tolist()
+        parts = [ids[a:b] for a, b in pairwise([*places, len(ids)])]
+        self.inner.keep(words, parts)
+        return parts
 
 
 @lru_cache(maxsize=2)
