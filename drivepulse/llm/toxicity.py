@@ -219,11 +219,19 @@ def train(texts: list[str | None], toxic: np.ndarray, seed: int = 0) -> Model:
             rows = window_rows(evidence.rows(docs[i]))
             inputs[i] = evidence.table[rows]
     network, moments = Network(seed), {}
-    best = np.stack([x[x.sum(axis=(1, 2)).argmax()] for x in inputs]).transpose(1, 0, 2)
+    windows, ends = np.concatenate(inputs), np.cumsum([len(x) for x in inputs])
+
+    def highest(values: np.ndarray) -> np.ndarray:
+        """The window of highest value of each document."""
+        first = ends - [len(x) for x in inputs]
+        return windows[[a + values[a:b].argmax() for a, b in zip(first, ends)]].transpose(1, 0, 2)
+
+    best = highest(windows.sum(axis=(1, 2)))
     weight = np.where(toxic == 1, 2.0, 1.0)
     for step in range(1, EPOCHS + 1):
         if step % 40 == 0:
-            best = np.stack([x[network.logits(x.transpose(1, 0, 2)).argmax()] for x in inputs]).transpose(1, 0, 2)
+            parts = (windows[i : i + 2048] for i in range(0, len(windows), 2048))
+            best = highest(np.concatenate([network.logits(part.transpose(1, 0, 2)) for part in parts]))
         keep: dict = {}
         error = (_sigmoid(network.logits(best, keep)) - toxic) * weight / len(toxic)
         _adam(network, network.gradients(keep, error.astype(np.float32)), moments, step, 0.03)
