@@ -27,8 +27,6 @@ from drivepulse.session import new_work_dir
 from drivepulse.sources.tables import read_table
 
 ORDER = 4
-#: Most labelled documents that the model and the quantiles are fitted on.
-TRUSTED_DOCUMENTS = 200_000
 #: N-gram weights that one pass over the documents holds.
 SHARD_WEIGHTS = 1_000_000
 HIGH_QUANTILE = 0.998
@@ -173,16 +171,16 @@ def perplexities(docs: DataFrame, weights: DataFrame, unseen: float) -> DataFram
 def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """``(doc_id, lang, perplexity, highest, accepted)`` of every document.
 
-    ``trusted_ids`` has one column doc_id and at most TRUSTED_DOCUMENTS rows.
+    ``trusted_ids`` has one column doc_id; the model learns from all of these documents.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "perplexities")
-    weights, unseen = fit(docs.join(F.broadcast(trusted_ids), "doc_id", "left_semi"))
+    weights, unseen = fit(docs.join(trusted_ids, "doc_id", "left_semi"))
     perplexities(docs, weights, unseen).write.parquet(path)
     scored = spark.read.parquet(path).withColumn("language", F.coalesce("lang", F.lit("")))
-    trusted = scored.where("chars > 0").join(F.broadcast(trusted_ids), "doc_id", "left_semi")
+    trusted = scored.where("chars > 0").join(trusted_ids, "doc_id", "left_semi")
     middle = F.percentile_approx("perplexity", 0.5, 10_000)
-    # Both tables by language have at most as many rows as there are trusted documents.
+    # Both tables by language have one row for each language code of trusted documents.
     typical = F.broadcast(trusted.groupBy("language").agg(middle.alias("typical")))
     overall = trusted.agg(middle).first()[0] or 1.0
 
@@ -200,9 +198,9 @@ def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     return judged.select("doc_id", "lang", "perplexity", "highest", accepted.alias("accepted"))
 
 
-def trusted_documents(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Up to ``most`` ids of documents that people marked as good."""
-    return labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents that people marked as good."""
+    return labels.where("quality = 1").select("doc_id").distinct()
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
