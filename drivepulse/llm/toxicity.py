@@ -33,6 +33,7 @@ FEATURES, HIDDEN = 4, 8
 GRAM_SIZES = range(4, 7)
 PRIOR = 8.0
 EPOCHS = 120
+#: Words whose features are kept from one call of ``Model.scores`` to the next.
 MOST_WORDS = 400_000
 
 _WORD = re.compile(r"\w+")
@@ -95,9 +96,7 @@ class Evidence:
         return place
 
     def rows(self, words: list[str]) -> np.ndarray:
-        """Feature rows of a text's words."""
-        if len(self.places) > MOST_WORDS:
-            self.forget()
+        """Feature rows of a text's words; they hold until the next ``forget``."""
         known = self.places
         return np.array([known.get(w) or self._place(w) for w in words], np.int32)
 
@@ -191,6 +190,8 @@ class Model:
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Score of each text, 0 to 1: that of its most toxic window."""
+        if len(self.evidence.places) > MOST_WORDS:
+            self.evidence.forget()
         windows = [window_rows(self.evidence.rows(words_of(t))) for t in texts]
         counts = np.array([len(w) for w in windows])
         logits = _window_logits(self.network, self.evidence.table, np.concatenate(windows))

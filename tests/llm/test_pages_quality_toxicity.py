@@ -89,6 +89,16 @@ def test_toxicity_on_unseen_comments(spark):
     assert toxicity.score_documents(docs.limit(0), model).count() == 0
 
 
+def test_toxicity_does_not_depend_on_the_words_kept(monkeypatch):
+    model = toxicity.train(*made_up_comments(200, 1))
+    texts, _ = made_up_comments(120, 2)
+    expected = model.scores(texts)
+    monkeypatch.setattr(toxicity, "MOST_WORDS", 10)
+    model.evidence.forget()
+    got = np.concatenate([model.scores(texts[i : i + 30]) for i in range(0, len(texts), 30)])
+    assert got == pytest.approx(expected, abs=1e-6)
+
+
 def test_gradients_equal_differences():
     rng = np.random.default_rng(5)
     network = toxicity.Network(3)
