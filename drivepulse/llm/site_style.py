@@ -8,8 +8,10 @@ score low; such branches are cut from every page of the host.
 
 Two things are known beforehand: what names itself navigation, footer, advert,
 form or comment has no importance, and an ``article`` or ``main`` element is
-content.  Branches seen on fewer than ``MIN_PAGES`` pages of a host are kept,
-as they show no pattern yet.
+content.  Names such as ``right-sidebar`` on what holds the page's ``main`` or
+longest ``article`` tell of the layout and do not count, nor does a form around
+them.  Branches seen on fewer than ``MIN_PAGES`` pages of a host are kept, as
+they show no pattern yet.
 
 A null page gives an empty text.  Pages without a readable host count as one
 host.
@@ -44,26 +46,45 @@ _TOKEN = re.compile(
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOISE_TAGS = frozenset("head title nav header footer aside form button menu dialog".split())
+_NOISE_TAGS = frozenset("head title nav header footer aside button menu dialog".split())
 _CONTENT_TAGS = frozenset(("article", "main"))
 _NOISE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header login "
     "menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe widget".split()
 )
+#: Elements around the whole page: their names tell of its layout.
+_PAGE_TAGS = frozenset(("html", "body", "main"))
+_COMMENT_NAMES = frozenset(("comment", "comments"))
+_DIGITS = re.compile(r"[0-9]+")
 _NAME_PARTS = re.compile(r"[^a-z0-9]+")
 
 
 def text_blocks(html: str) -> list[tuple[str, str, int]]:
     """``(branch, text, known)`` in page order; known is -1 for noise, 1 for content, 0 if the markup does not say."""
+    blocks, layout = _read_page(html, frozenset())
+    return _read_page(html, layout)[0] if layout else blocks
+
+
+def _read_page(html: str, layout: frozenset) -> tuple[list[tuple[str, str, int]], frozenset]:
+    """Text blocks, and the elements that only seem noise by name, as they hold the page's ``main`` or longest ``article``.
+
+    ``layout`` holds such elements from an earlier reading, as ``(tag, names)``.
+    """
     blocks: list[tuple[str, str, int]] = []
     held: list[str] = []
-    stack: list[tuple[str, str, int]] = [("", "", 0)]
+    # Text length of each outermost article or main element, whether it is a main, and the noise names around it.
+    contents: list[list] = []
+    # Tag, branch, known (-2 for noise by tag), place in contents, and the element if it is noise by name.
+    stack: list[tuple] = [("", "", 0, -1, None)]
 
     def close_block() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            blocks.append((stack[-1][1], text, stack[-1][2]))
+            _, branch, known, content, _ = stack[-1]
+            blocks.append((branch, text, max(known, -1)))
+            if content >= 0:
+                contents[content][0] += len(text)
 
     at = 0
     for token in _TOKEN.finditer(html):
@@ -87,16 +108,27 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
         elif tag == "body" and stack[-1][0] == "head":
             stack.pop()
         names = " ".join(a or b or c for a, b, c in _CLASS.findall(token[4])).lower() if token[4] else ""
-        known = stack[-1][2]
-        if tag in _NOISE_TAGS and not (tag == "header" and known == 1) or not _NOISE_NAMES.isdisjoint(_NAME_PARTS.split(names)):
-            known = -1
-        elif tag in _CONTENT_TAGS and known == 0:
-            known = 1
-        stack.append((tag, f"{stack[-1][1]}/{tag}" + (f".{names}" if names else ""), known))
+        _, branch, known, content, _ = stack[-1]
+        noise = None
+        if tag in _NOISE_TAGS and not (tag == "header" and known == 1):
+            known, content = -2, -1
+        elif tag not in _PAGE_TAGS and (tag == "form" or names and not _NOISE_NAMES.isdisjoint(_NAME_PARTS.split(names))):
+            element = tag, _DIGITS.sub("", names)
+            if element not in layout:
+                noise, known, content = element, min(known, -1), -1
+                if tag == "article" and not _COMMENT_NAMES.isdisjoint(_NAME_PARTS.split(names)):
+                    known = -2
+        if tag in _CONTENT_TAGS and known > -2 and content < 0:
+            around = {e[4] for e in stack if e[4]} | ({noise} if noise else set())
+            content = len(contents)
+            contents.append([0, tag == "main", around])
+            known = known or 1
+        stack.append((tag, f"{branch}/{tag}" + (f".{names}" if names else ""), known, content, noise))
     if at < len(html):
         held.append(html[at:])
     close_block()
-    return blocks
+    longest = max((c[0] for c in contents), default=0)
+    return blocks, frozenset().union(*(around for length, is_main, around in contents if length and (is_main or length == longest)))
 
 
 def _key(value: str) -> int:

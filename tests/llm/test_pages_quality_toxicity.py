@@ -29,6 +29,22 @@ def test_main_text_of_made_up_site(spark):
     assert site_style.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("around", [
+    "<body class='single right-sidebar'>%s",
+    "<body><div class='content-sidebar-wrap'>%s</div>",
+    "<body><form id='page'><div class='widget'><main class='has-sidebar'>%s</main></div></form>",
+    "<body><main><div class='widget widget-post'>%s</div></main>",
+])
+def test_layout_names_do_not_hide_the_article(around):
+    made_up = (
+        "<article><h1>Head</h1><p>The whole story</p><div class='share'>Share</div></article>"
+        "<div class='sidebar'><article>Teaser</article></div>"
+        "<div class='comments'><article class='comment-1'>A comment longer than the story itself</article></div>"
+    )
+    kept = [text for _, text, known in site_style.text_blocks(around % made_up + "<div class='cookie'>Cookies</div>") if known >= 0]
+    assert kept == ["Head", "The whole story"]
+
+
 def made_up_corpus(spark):
     rng = random.Random(8)
     good = [" ".join(rng.choice(["banana", "cabana", "abacus", "nab"]) for _ in range(rng.randrange(1, 80))) for _ in range(300)]
