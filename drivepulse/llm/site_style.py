@@ -1,14 +1,15 @@
 """Main text of web pages by a style tree of each site.
 
 The pages of a host are merged into one tree: a branch is the path of tags and
-classes from the root, as many pages share it.  Its importance grows with the
+classes from the root, as many pages share it; it is also judged without ids and
+numbered classes, which often differ by page.  Its importance grows with the
 variety of its content and of its presentation across the pages, both measured
 as entropy.  Menus, notices and other frame parts look the same everywhere and
 score low; such branches are cut from every page of the host.
 
 Two things are known beforehand: what names itself navigation, footer, advert,
-form or comment has no importance, and an ``article`` or ``main`` element is
-content.  Names such as ``right-sidebar`` on what holds the page's ``main`` or
+form or comment has no importance, and an ``article`` or ``main`` element holds
+the content, so of its text only the lesser part can be cut.  Names such as ``right-sidebar`` on what holds the page's ``main`` or
 longest ``article`` tell of the layout and do not count, nor does a form around
 them.  Branches seen on fewer than ``MIN_PAGES`` pages of a host are kept, as
 they show no pattern yet.
@@ -43,7 +44,7 @@ _TOKEN = re.compile(
     r"|</?[a-z][^>]*>|<[!?][^>]*>",
     re.S | re.I,
 )
-_CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_CLASS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOISE_TAGS = frozenset("head title nav header footer aside button menu dialog".split())
@@ -56,6 +57,7 @@ _NOISE_NAMES = frozenset(
 _PAGE_TAGS = frozenset(("html", "body", "main"))
 _COMMENT_NAMES = frozenset(("comment", "comments"))
 _DIGITS = re.compile(r"[0-9]+")
+_OWN_NAMES = re.compile(r"#[^/]*")
 _NAME_PARTS = re.compile(r"[^a-z0-9]+")
 
 
@@ -107,7 +109,8 @@ def _read_page(html: str, layout: frozenset) -> tuple[list[tuple[str, str, int]]
             stack.pop()
         elif tag == "body" and stack[-1][0] == "head":
             stack.pop()
-        names = " ".join(a or b or c for a, b, c in _CLASS.findall(token[4])).lower() if token[4] else ""
+        named = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _CLASS.findall(token[4])] if token[4] else []
+        names = " ".join(value for _, value in named)
         _, branch, known, content, _ = stack[-1]
         noise = None
         if tag in _NOISE_TAGS and not (tag == "header" and known == 1):
@@ -123,7 +126,7 @@ def _read_page(html: str, layout: frozenset) -> tuple[list[tuple[str, str, int]]
             content = len(contents)
             contents.append([0, tag == "main", around])
             known = known or 1
-        stack.append((tag, f"{branch}/{tag}" + (f".{names}" if names else ""), known, content, noise))
+        stack.append((tag, f"{branch}/{tag}{_label(named)}" if named else f"{branch}/{tag}", known, content, noise))
     if at < len(html):
         held.append(html[at:])
     close_block()
@@ -131,6 +134,20 @@ def _read_page(html: str, layout: frozenset) -> tuple[list[tuple[str, str, int]]
     return blocks, frozenset().union(*(around for length, is_main, around in contents if length and (is_main or length == longest)))
 
 
+def _label(named: list[tuple[str, str]]) -> str:
+    """Names of an element in its branch; after ``#`` those that may be the page's own: ids and numbered classes."""
+    shared, own = [], []
+    for kind, value in named:
+        for name in value.replace("/", "|").replace("#", "|").split():
+            (own if kind == "id" or _DIGITS.search(name) else shared).append(name)
+    return "".join(f"{mark}{' '.join(some)}" for mark, some in ((".", shared), ("#", own)) if some)
+
+
+def _branches(branch: str) -> tuple[str, ...]:
+    """The branch by all names, and by those alone that pages share."""
+    return (branch, _OWN_NAMES.sub("", branch)) if "#" in branch else (branch,)
+
+
 def _key(value: str) -> int:
     return xxhash.xxh64_intdigest(value.encode("utf-8", "replace")) - (1 << 63)
 
@@ -147,8 +164,9 @@ def page_branches(pages: DataFrame) -> DataFrame:
             rows = []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
                 branches: dict[str, list[str]] = {}
-                for branch, text, _ in text_blocks(html.as_py() or ""):
-                    branches.setdefault(branch, []).append(text)
+                for full, text, _ in text_blocks(html.as_py() or ""):
+                    for branch in _branches(full):
+                        branches.setdefault(branch, []).append(text)
                 rows += [(host, _key(b), _key("\n".join(texts)), len(texts)) for b, texts in branches.items()]
             columns = list(zip(*rows)) or [[]] * 4
             kinds = {"host": pa.string(), "branch": pa.int64(), "content": pa.int64(), "style": pa.int64()}
@@ -174,6 +192,19 @@ def branch_importance(branches: DataFrame) -> DataFrame:
     return both.select("host", "branch", "pages", importance.alias("importance"))
 
 
+def _kept(blocks: list[tuple[str, str, int]], cut: frozenset[int]) -> list[str]:
+    """Texts of a page without noise and without the branches to cut.
+
+    What frames an article is less than the article: where the branches to cut
+    hold most of the text in ``article`` and ``main``, the site has many copies
+    of that text, and all of it is kept.
+    """
+    judged = [(text, known, bool(cut) and any(_key(b) in cut for b in _branches(branch))) for branch, text, known in blocks if known >= 0]
+    inside = sum(len(text) for text, known, _ in judged if known)
+    copies = 2 * sum(len(text) for text, known, low in judged if known and low) > inside
+    return [text for text, known, low in judged if not low or known and copies]
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_chars)`` of every page."""
     spark = pages.sparkSession
@@ -186,8 +217,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for html, low in zip(batch.column(2), batch.column(3)):
                 cut = frozenset(low.as_py() or ())
-                blocks = text_blocks(html.as_py() or "")
-                texts.append(" ".join(t for b, t, known in blocks if known > 0 or known == 0 and (not cut or _key(b) not in cut)))
+                texts.append(" ".join(_kept(text_blocks(html.as_py() or ""), cut)))
             columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text", "n_chars"])
 

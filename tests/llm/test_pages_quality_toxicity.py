@@ -29,6 +29,18 @@ def test_main_text_of_made_up_site(spark):
     assert site_style.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_boxes_repeated_within_main_are_cut_but_copied_articles_are_not(spark):
+    made_up = "<main><div id='post-%d' class='entry post-%d'><div class='box'><p>Get our letter</p></div><div class='text'><p>%s</p></div></div></main>"
+    stories = [f"Story {i} of this site is told here" for i in range(12)]
+    copies = ["The same story on every page but one"] * 40 + ["Another story that only one page tells"]
+    rows = [(i, "https://a.example/", made_up % (i, i, text)) for i, text in enumerate(stories)]
+    rows += [(100 + i, "https://b.example/", made_up % (i, i, text)) for i, text in enumerate(copies)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = {r["page_id"]: r["text"] for r in site_style.extract_main_text(pages).collect()}
+    assert [got[i] for i in range(12)] == stories
+    assert all(text in got[100 + i] for i, text in enumerate(copies))
+
+
 @pytest.mark.parametrize("around", [
     "<body class='single right-sidebar'>%s",
     "<body><div class='content-sidebar-wrap'>%s</div>",
