@@ -23,15 +23,20 @@ MIN_SITES = 3
 #: Sketches of 2^10 registers have a standard error of about 3 %.
 SKETCH_BITS = 10
 NEAR = 0.15
+_WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def _stripped(line: Column) -> Column:
+    return F.btrim(line, F.lit(_WHITE_SPACE))
 
 
 def _line_key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_stripped(line))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     line = F.explode(F.split("text", "\n")).alias("line")
-    lines = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("site"), line).where(F.trim("line") != "")
+    lines = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("site"), line).where(_stripped(F.col("line")) != "")
     return lines.select("doc_id", "site", _line_key(F.col("line")).alias("line"))
 
 
@@ -50,7 +55,7 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     """The documents with shared lines removed and ``n_chars`` brought up to date."""
     found = _lines(docs).select("doc_id", "line").join(shared_lines(docs, min_sites), "line").where("doc_id <> keeper")
     marks = found.groupBy("doc_id").agg(F.collect_set("line").alias("_shared"))
-    kept = F.filter(F.split("text", "\n"), lambda line: (F.trim(line) == "") | ~F.array_contains("_shared", _line_key(line)))
+    kept = F.filter(F.split("text", "\n"), lambda line: (_stripped(line) == "") | ~F.array_contains("_shared", _line_key(line)))
     text = F.when(F.col("_shared").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     changed = docs.join(marks, "doc_id", "left").withColumn("text", text)
     if "n_chars" in docs.columns:

@@ -32,3 +32,11 @@ def test_removal_equals_brute_force(spark, min_sites):
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
     assert line_dedup.remove_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_any_outer_white_space_is_ignored(spark):
+    assert set(line_dedup._WHITE_SPACE) == {c for c in map(chr, range(0x110000)) if c.isspace()}
+    rows = [(1, "a", "shared\r\n\r\none\r"), (2, "b", "\tshared\n\r\ntwo"), (3, "c", "\u3000shared \n\r\nthree")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_shared_lines(docs, 3).collect()}
+    assert got == {1: "shared\r\n\r\none\r", 2: "\r\ntwo", 3: "\r\nthree"}
