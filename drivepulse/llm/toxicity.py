@@ -90,7 +90,7 @@ class Evidence:
         place = len(self.places) + 1
         if place == len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        found = [self.grams.get(g, 0.0) for g in _grams(word[:64])] or [0.0]
+        found = [self.grams.get(g, 0.0) for g in _grams(word)] or [0.0]
         self.table[place] = self.words.get(word, 0.0), max(found), sum(found) / len(found), min(found)
         self.places[word] = place
         return place

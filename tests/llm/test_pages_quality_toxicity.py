@@ -127,6 +127,12 @@ def test_toxicity_does_not_depend_on_the_words_kept(monkeypatch):
     assert got == pytest.approx(expected, abs=1e-6)
 
 
+def test_long_runs_without_spaces_are_read_to_their_end():
+    model = toxicity.train(*made_up_comments(600, 1))
+    clean, toxic = model.scores(["bala" * 30, "bala" * 30 + "grobnik"])
+    assert toxic > clean
+
+
 def test_gradients_equal_differences():
     rng = np.random.default_rng(5)
     network = toxicity.Network(3)
