@@ -7,8 +7,12 @@ document is.  An item is a candidate where one of its minima is the minimum of
 a block.  A candidate counts if the document's shingles hold at least
 ``min_containment`` of the item's distinct shingles.
 
-Null and empty texts, and items of fewer than five words, match nothing;
-repeated items are reported each; an empty table on either side gives no rows.
+An item of fewer than five words has one shingle, its whole word sequence, and
+is found wherever a document has these words in a row; so an item of one common
+word matches most documents.
+
+Null and empty texts match nothing; repeated items are reported each; an empty
+table on either side gives no rows.  Rows without a doc_id are searched too.
 """
 
 from __future__ import annotations
@@ -42,15 +46,20 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids, self.shingles = [], []
-        classes = defaultdict(list)
+        classes, short = defaultdict(list), defaultdict(list)
         for item_id, text in items:
-            if text and len(word_hashes(text)) >= SHINGLE_WORDS:
+            words = len(word_hashes(text or ""))
+            if 0 < words < SHINGLE_WORDS:
+                short[words].append((int(shingle_hashes(text, words)[0]), item_id))
+            elif words:
                 shingles = np.unique(shingle_hashes(text, SHINGLE_WORDS))
-                width = max(8, 1 << (len(shingles) - 1).bit_length())
+                width = 1 << (len(shingles) - 1).bit_length()
                 minima = ((shingles ^ _FLIPS) * _FACTORS).min(axis=1)
                 classes[width].append((minima, np.full(MINIMA, len(self.ids))))
                 self.ids.append(item_id)
                 self.shingles.append(shingles)
+        #: Hashes and ids of the items of each number of words below SHINGLE_WORDS.
+        self.short = {n: (np.array([h for h, _ in found], np.uint64), [i for _, i in found]) for n, found in short.items()}
         self.classes = []
         for width, entries in sorted(classes.items()):
             minima, owners = (np.concatenate(x) for x in zip(*entries))
@@ -78,6 +87,8 @@ class ItemIndex:
             share = float(np.isin(self.shingles[i], shingles).mean())
             if share >= min_containment:
                 out.append((self.ids[i], share, len(self.shingles[i])))
+        for words, (hashes, ids) in self.short.items():
+            out += [(ids[i], 1.0, 1) for i in np.flatnonzero(np.isin(hashes, shingle_hashes(text, words)))]
         return out
 
 

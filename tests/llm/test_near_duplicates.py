@@ -125,14 +125,24 @@ def test_items_found_equal_exact_containment(spark):
     expected = []
     for item, text in items:
         wanted = word_shingles(text or "")
-        if len((text or "").split()) >= 5:
-            expected += [(d, item, round(len(wanted & s) / len(wanted), 9)) for d, s in sets.items() if len(wanted & s) >= 0.8 * len(wanted)]
+        if 0 < len((text or "").split()) < 5:
+            expected += [(d, item, 1.0) for d, t in texts.items() if f" {text.lower()} " in f" {' '.join(t.lower().split())} "]
+        else:
+            expected += [(d, item, round(len(wanted & s) / len(wanted), 9)) for d, s in sets.items() if wanted and len(wanted & s) >= 0.8 * len(wanted)]
     assert got == sorted(expected) and len(got) > 50
     clean = decontamination.without_items(docs, table)
     assert clean.columns == docs.columns
     assert {r["doc_id"] for r in clean.collect()} == set(texts) - {d for d, _, _ in expected}
 
 
+def test_short_items_are_always_found():
+    rng = random.Random(4)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(3000)]
+    items = [(i, " ".join(words[i : i + 1 + i % 7])) for i in range(0, 2990)]
+    found = decontamination.ItemIndex(items).matches(" ".join(words), 0.8)
+    assert sorted(i for i, *_ in found) == [i for i, _ in items]
+
+
 def test_fingerprints_estimate_set_measures():
     a = " ".join(f"a{i}" for i in range(3000))
     b = " ".join(f"a{i}" for i in range(1000, 5000))
