@@ -5,7 +5,8 @@ from n-gram counts of trusted documents by aggregations and joins, and stored
 as weights of each n-gram, so that the log probability of a text is the
 sum of the weights of all n-grams in it.  The weights are dealt into shards of
 bounded size; every shard is matched with all documents and the partial sums
-add up to each document's perplexity.
+add up to each document's perplexity.  Repeated rows and rows without a doc_id
+are judged like any other.
 
 A document passes if its perplexity is at most a high quantile of the trusted
 documents of its language; a language without trusted documents takes the
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drivepulse.session import new_work_dir
@@ -145,31 +146,40 @@ class WeightShard:
         return total
 
 
+def _row_key() -> Column:
+    """Tells rows apart by all that their verdict depends on, with or without a doc_id."""
+    return F.xxhash64("doc_id", F.coalesce("lang", F.lit("")), "text")
+
+
 def perplexities(docs: DataFrame, weights: DataFrame, unseen: float) -> DataFrame:
-    """``(doc_id, lang, chars, perplexity)`` of every document, by character."""
+    """``(row_key, doc_id, lang, chars, perplexity)`` of every document, by character."""
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "weight-sums")
     shards = max(1, -(-weights.count() // SHARD_WEIGHTS))
-    sums = None
     for i in range(shards):
         part = weights.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == i).toArrow()
         shard = WeightShard(*(part[c].to_pylist() for c in ("gram", "gain", "leave")))
 
         def run(batches: Iterator[pa.RecordBatch], shard: WeightShard = shard) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts = [t.as_py() or "" for t in batch.column(2)]
+                texts = [t.as_py() or "" for t in batch.column(3)]
                 logs = [shard.total(_codes(_START + t)) if t else 0.0 for t in texts]
-                columns = [batch.column(0), batch.column(1), pa.array([len(t) for t in texts], pa.int64()), pa.array(logs, pa.float64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang", "chars", "log"])
-
-        part_sums = docs.select("doc_id", "lang", "text").mapInArrow(run, "doc_id bigint, lang string, chars bigint, log double")
-        sums = part_sums if sums is None else sums.unionByName(part_sums)
-    if shards > 1:
-        sums = sums.groupBy("doc_id", "lang", "chars").agg(F.sum("log").alias("log"))
+                columns = [*batch.columns[:3], pa.array([len(t) for t in texts], pa.int64()), pa.array(logs, pa.float64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["row_key", "doc_id", "lang", "chars", "log"])
+
+        rows = docs.select(_row_key().alias("row_key"), "doc_id", "lang", "text")
+        rows.mapInArrow(run, "row_key bigint, doc_id bigint, lang string, chars bigint, log double").write.mode("append").parquet(path)
+    # Equal rows have equal sums: they are added up together and dealt out again.
+    copies = F.count("*") / shards
+    sums = spark.read.parquet(path).groupBy("row_key", "doc_id", "lang", "chars").agg(
+        (F.sum("log") / copies).alias("log"), copies.cast("int").alias("copies"))
+    sums = sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     mean = F.when(F.col("chars") == 0, 0.0).otherwise(-unseen - F.col("log") / F.col("chars"))
-    return sums.select("doc_id", "lang", "chars", F.exp(mean).alias("perplexity"))
+    return sums.select("row_key", "doc_id", "lang", "chars", F.exp(mean).alias("perplexity"))
 
 
 def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """``(doc_id, lang, perplexity, highest, accepted)`` of every document.
+    """``(row_key, doc_id, lang, perplexity, highest, accepted)`` of every document.
 
     ``trusted_ids`` has one column doc_id; the model learns from all of these documents.
     """
@@ -195,7 +205,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     anywhere = known.agg(high).first()[0]
     judged = steadied(scored).join(limits, "language", "left").withColumn("highest", F.coalesce("highest", F.lit(anywhere)))
     accepted = (F.col("chars") > 0) & F.coalesce(F.col("perplexity") <= F.col("highest"), F.lit(True))
-    return judged.select("doc_id", "lang", "perplexity", "highest", accepted.alias("accepted"))
+    return judged.select("row_key", "doc_id", "lang", "perplexity", "highest", accepted.alias("accepted"))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -206,9 +216,10 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that read like trusted text of their language."""
     judged = judge(docs, trusted_documents(labels))
-    return docs.join(judged.where("accepted").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    accepted = judged.where("accepted").select("row_key").distinct()
+    return docs.join(accepted, _row_key() == F.col("row_key"), "left_semi").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity and verdict of all documents."""
-    return judge(read_table(spark, tables_dir, "documents"), trusted_documents(read_table(spark, tables_dir, "labels")))
+    return judge(read_table(spark, tables_dir, "documents"), trusted_documents(read_table(spark, tables_dir, "labels"))).drop("row_key")

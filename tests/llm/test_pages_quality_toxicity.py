@@ -92,6 +92,21 @@ def test_good_text_is_kept_and_junk_rejected(spark):
     assert language_model.judge(docs.limit(0), trusted).count() == 0
 
 
+def test_perplexity_does_not_depend_on_the_number_of_shards(spark, monkeypatch):
+    docs, _ = made_up_corpus(spark)
+    odd = [(None, "banana nab", "en"), (None, "abacus nab", "en"), (5, "cabana", "en"), (5, "cabana", "en"), (None, None, None), (None, "#!$ #!$ u", "en")]
+    rows = docs.select("doc_id", "text", "lang").union(spark.createDataFrame(odd, "doc_id bigint, text string, lang string"))
+    weights, unseen = language_model.fit(docs.where("doc_id < 300"))
+
+    def found():
+        got = language_model.perplexities(rows, weights, unseen).collect()
+        return sorted((r["row_key"], r["doc_id"] or -1, r["chars"], round(r["perplexity"], 6)) for r in got)
+
+    once = found()
+    monkeypatch.setattr(language_model, "SHARD_WEIGHTS", -(-weights.count() // 3))
+    assert found() == once and len(once) == rows.count()
+
+
 def made_up_comments(count, seed):
     """Random words; toxic ones hold a few invented insults, some only told by how they begin."""
     rng = random.Random(seed)
