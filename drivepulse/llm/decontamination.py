@@ -118,8 +118,10 @@ def find_items(docs: DataFrame, items: DataFrame, min_containment: float = MIN_C
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return docs.join(find_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item; each row is judged by its own text, with or without a doc_id."""
+    row_key = F.xxhash64("doc_id", "text")
+    found = find_items(docs.select(row_key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(found, row_key == F.col("_found"), "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ least one partition.  Partitions and thresholds are chosen for the fewest
 expected candidates by a bounded sample; they change the cost, never the links.
 
 Null and empty texts have the fingerprint zero and link like any other.  A
-text shorter than one shingle is one shingle.
+text shorter than one shingle is one shingle.  Rows without a doc_id link like
+any other too; a component of such rows alone has no name.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -217,8 +219,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return ordered.mapInArrow(_link_buckets(max_bits), "a bigint, b bigint")
 
 
-def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Fingerprint and component of every document; a component is named by its smallest doc_id."""
+def _components(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``(doc_id, bits, component_id, least)`` of every document, with the least fingerprint of its component."""
     spark = docs.sparkSession
     path = new_work_dir(spark, "fingerprints")
     with_fingerprints(docs, shingle_words).write.parquet(path)
@@ -226,15 +228,37 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
     roots = connected_components(near_links(distinct.select("bits"), max_bits))
     rooted = distinct.join(roots, F.col("bits") == F.col("a"), "left").select("bits", "first", F.coalesce("b", "bits").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("bits", "component_id")
+    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.min("bits").alias("least")), "root")
+    return prints.join(named.select("bits", "component_id", "least"), "bits")
+
+
+def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Fingerprint and component of every document; a component is named by its smallest doc_id."""
     text = F.lower(F.lpad(F.hex("bits"), 16, "0"))
-    return prints.join(named, "bits").select("doc_id", text.alias("fingerprint"), "component_id")
+    return _components(docs, shingle_words, max_bits).select("doc_id", text.alias("fingerprint"), "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest doc_id of every group of near duplicates."""
-    kept = group_near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest doc_id of every group of near duplicates.
+
+    Of a group without any doc_id, the first text with the least fingerprint stays.
+    """
+    groups = _components(docs, shingle_words, max_bits)
+    kept = groups.where("doc_id = component_id").select("doc_id")
+    named = docs.join(kept.distinct(), "doc_id", "left_semi").select(docs.columns)
+    unnamed = docs.where(F.col("doc_id").isNull())
+    if unnamed.isEmpty():
+        return named
+
+    @F.pandas_udf("bigint")
+    def bits_of(texts: pd.Series) -> pd.Series:
+        return pd.Series([_signed(fingerprint(t or "", shingle_words)) for t in texts], dtype="int64")
+
+    least = groups.where("component_id IS NULL AND bits = least").select(F.col("bits").alias("_least")).distinct()
+    rows = unnamed.select(bits_of("text").alias("_bits"), F.struct(*docs.columns).alias("_row"))
+    first = rows.join(least, F.col("_bits") == F.col("_least"), "left_semi").groupBy("_bits").agg(
+        F.min_by("_row", F.struct("_row.text")).alias("_row"))
+    return named.unionByName(first.select("_row.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,18 +111,24 @@ def _compare_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def edit_likeness(docs: DataFrame) -> DataFrame:
     """Fingerprint every text, its edited text and the next document's text, in doc_id order.
 
-    The document after the last one is the first.  Texts are dealt once, by
+    Rows without a doc_id come first, ordered by their text.  The document
+    after the last one is the first.  Texts are dealt once, by
     buckets of consecutive ids; the first text of each bucket also goes to
     the bucket before it.
     """
     starts = bucket_starts(docs, "doc_id")
+    unnamed = not docs.select("doc_id").where(F.col("doc_id").isNull()).isEmpty()
+    if not starts and unnamed:
+        starts = [0]
     if not starts:
         return docs.sparkSession.createDataFrame([], EDITED_SCHEMA)
     bucket = F.col("bucket")
-    placed = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()).withColumn("bucket", bucket_of("doc_id", starts))
+    placed = docs.select("doc_id", "text").withColumn("bucket", bucket_of("doc_id", starts))
     before = F.struct(F.pmod(bucket - 1, F.lit(len(starts))).alias("bucket"), F.lit(True).alias("borrowed"))
     own = F.struct(bucket.alias("bucket"), F.lit(False).alias("borrowed"))
     first = F.col("doc_id").isin(starts) if len(starts) < 64 else F.col("doc_id") == F.element_at(F.lit(starts), bucket + 1)
+    if unnamed:
+        first = F.when(bucket == 0, F.col("doc_id").isNull()).otherwise(first)
     dealt = placed.select("doc_id", "text", F.explode(F.when(first, F.array(own, before)).otherwise(F.array(own))).alias("to"))
     ordered = dealt.select("to.bucket", "doc_id", "text", "to.borrowed").repartition(max(1, len(starts)), "bucket")
     return ordered.sortWithinPartitions("bucket", "borrowed", "doc_id", "text").mapInArrow(_compare_in_order, EDITED_SCHEMA)

@@ -135,6 +135,28 @@ def test_items_found_equal_exact_containment(spark):
     assert {r["doc_id"] for r in clean.collect()} == set(texts) - {d for d, _, _ in expected}
 
 
+@pytest.mark.parametrize("starts", [None, [3, 5]])
+@pytest.mark.parametrize("ids", [[3, 4, 5, 9], []])
+def test_rows_without_id_are_compared_first(spark, monkeypatch, ids, starts):
+    texts = [None, "a b c d e f", "b c d e f g h", *(f"text number {i} of these" for i in ids)]
+    rows = list(zip([None] * 3 + ids, texts))
+    if starts and ids:
+        monkeypatch.setattr(sketch, "bucket_starts", lambda df, key: starts)
+    got = sketch.edit_likeness(spark.createDataFrame(rows[::-1], "doc_id bigint, text string")).collect()
+    edited = [sketch.splice(t or "", texts[(i + 1) % len(texts)] or "") for i, t in enumerate(texts)]
+    expected = [(i, hashlib.sha256(e.encode()).hexdigest()) for (i, _), e in zip(rows, edited)]
+    assert sorted(((r["doc_id"], r["edited_sha256"]) for r in got), key=repr) == sorted(expected, key=repr)
+
+
+def test_rows_without_id_are_cleaned_like_others(spark):
+    rows = [(1, "one text here"), (None, "one text here"), (None, "other words alone"), (None, "other words alone"), (None, "leaked item with five words"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = simhash.first_of_each_group(docs, max_bits=2)
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([rows[0], rows[2], rows[4], rows[5]], key=repr)
+    items = spark.createDataFrame([(1, "leaked item with five words")], "item_id bigint, text string")
+    assert sorted(map(tuple, decontamination.without_items(docs, items).collect()), key=repr) == sorted(rows[:4] + rows[5:], key=repr)
+
+
 def test_short_items_are_always_found():
     rng = random.Random(4)
     words = [f"w{rng.randrange(10**6)}" for _ in range(3000)]

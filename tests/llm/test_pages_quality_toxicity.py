@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from drivepulse.llm import language_model, site_style, toxicity
 
@@ -92,6 +93,15 @@ def test_good_text_is_kept_and_junk_rejected(spark):
     assert language_model.judge(docs.limit(0), trusted).count() == 0
 
 
+def test_documents_without_id_are_accepted_by_their_own_text(spark):
+    docs, _ = made_up_corpus(spark)
+    odd = [(None, "banana nab cabana abacus " * 4, "en"), (None, "$#! u$ n#! $$# " * 9, "en"), (None, None, None)]
+    rows = docs.select("doc_id", "text", "lang").union(spark.createDataFrame(odd, "doc_id bigint, text string, lang string"))
+    labels = docs.where("doc_id < 300").select("doc_id", F.lit(1).alias("quality"))
+    got = language_model.accepted_documents(rows, labels).where("doc_id IS NULL").collect()
+    assert list(map(tuple, got)) == odd[:1]
+
+
 def test_perplexity_does_not_depend_on_the_number_of_shards(spark, monkeypatch):
     docs, _ = made_up_corpus(spark)
     odd = [(None, "banana nab", "en"), (None, "abacus nab", "en"), (5, "cabana", "en"), (5, "cabana", "en"), (None, None, None), (None, "#!$ #!$ u", "en")]
