@@ -5,8 +5,8 @@ transform of a text of word ids.  All phrases are intervals of the index, and ar
 extended together, a word at a time and both ways: a backward step puts a word to
 the left of a phrase, and the interval so reached lies within that of the phrase
 that it extends to the right.  A longer phrase is counted only where both were
-frequent in the whole corpus, since it can't be frequent otherwise.  Spark sums the
-counts of all shards.  No phrase is longer than ``MOST_WORDS``, so rows of an index
+frequent in the whole corpus, since it can't be frequent otherwise.  The counts of
+all shards are summed in many small parts, dealt by a hash of the phrase.  No phrase is longer than ``MOST_WORDS``, so rows of an index
 are ordered by that many words only.
 
 What was frequent goes to the tasks as a bit map of hashes.  Its size has a fixed
@@ -42,7 +42,9 @@ PHRASES_PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
 
 #: Word ids of one shard; a longer document makes a longer shard.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 2_000_000
+#: Counts are summed in parts of all phrases, one for each so many words of the corpus.
+PART_WORDS = 1_000_000
 _MOST_FILTER_BITS = 27
 _BOUNDARY = b"."
 _INDEX_DDL = "lang string, vocabulary array<string>, before binary, words bigint"
@@ -132,6 +134,14 @@ def _build_indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield finished(lang)
 
 
+def _joined_hashes(start: np.uint64, vocabulary: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+    """One hash for each phrase, from the hashes of its words."""
+    key = np.full(len(words[0]), start)
+    for ids in words:
+        key = key << np.uint64(7) ^ key >> np.uint64(57) ^ vocabulary[ids]
+    return key
+
+
 class FrequentPhrases:
     """A bit map of the hashes of frequent phrases; it may take others for frequent, but misses none."""
 
@@ -153,48 +163,62 @@ class FrequentPhrases:
         start = np.uint64(xxhash.xxh64_intdigest(lang, 42))
 
         def frequent(words: list[np.ndarray]) -> np.ndarray:
-            key = np.full(len(words[0]), start)
-            for ids in words:
-                key = key << np.uint64(7) ^ key >> np.uint64(57) ^ vocabulary[ids]
-            slot = (key >> np.uint64(64 - self.bits)).astype(np.int64)
+            slot = (_joined_hashes(start, vocabulary, words) >> np.uint64(64 - self.bits)).astype(np.int64)
             return (self.cells[slot >> 6] >> (slot & 63) & 1).astype(bool)
 
         return frequent
 
 
-def _phrase_counter(size: int, shorter: list[FrequentPhrases]) -> Callable:
+def _phrase_counter(size: int, shorter: list[FrequentPhrases], parts: int) -> Callable:
+    """Counts the phrases of each index, packed in one row for each part of all phrases."""
+
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 lang, vocabulary = batch["lang"][i].as_py(), batch["vocabulary"][i].values
-                hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in vocabulary.to_pylist()] if shorter else [], np.uint64)
+                hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in vocabulary.to_pylist()], np.uint64)
                 tests = [f.test(lang, hashes) for f in shorter]
                 before = np.frombuffer(batch["before"][i].as_buffer(), np.int32)
                 words, counts = phrases(before, size, lambda words: tests[len(words) - 1](words))
-                for start in range(0, len(counts), 1 << 17):
-                    part = slice(start, start + (1 << 17))
-                    texts = pc.binary_join_element_wise(*(vocabulary.take(pa.array(w[part])) for w in words), " ")
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(texts)), texts, pa.array(counts[part])], schema=_COUNTS)
+                part = (_joined_hashes(np.uint64(0), hashes, words) % np.uint64(parts)).astype(np.int64)
+                order = _stable_order(part)
+                ends = pa.array(np.searchsorted(part[order], np.arange(parts + 1)), pa.int32())
+                texts = pc.binary_join_element_wise(*(vocabulary.take(pa.array(w[order])) for w in words), " ")
+                columns = [pa.array([lang] * parts), pa.array(range(parts), pa.int32()), pa.ListArray.from_arrays(ends, texts),
+                           pa.ListArray.from_arrays(ends, pa.array(counts[order], pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "part", "phrases", "counts"])
 
     return count_phrases
 
 
+def _sum_counts(least_count: int) -> Callable:
+    def sum_counts(rows: pa.Table) -> pa.Table:
+        flat = pa.table({"phrase": pc.list_flatten(rows["phrases"]), "n": pc.list_flatten(rows["counts"])})
+        total = flat.group_by("phrase").aggregate([("n", "sum")])
+        total = total.filter(pc.greater_equal(total["n_sum"], least_count))
+        return pa.table([pa.array([rows["lang"][0].as_py()] * len(total), pa.string()), total["phrase"], total["n_sum"]], schema=_COUNTS)
+
+    return sum_counts
+
+
 def count_frequent_phrases(docs: DataFrame, least_count: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``MOST_WORDS`` words that occur ``least_count`` times: ``(lang, phrase, n)``; and all words by language."""
-    work = new_work_dir(docs.sparkSession, "phrases")
+    work, read = new_work_dir(docs.sparkSession, "phrases"), docs.sparkSession.read
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     texts.mapInArrow(_build_indexes, _INDEX_DDL).write.parquet(f"{work}/indexes")
-    indexes = docs.sparkSession.read.parquet(f"{work}/indexes")
+    indexes = read.parquet(f"{work}/indexes")
+    totals = indexes.groupBy("lang").agg(F.sum("words").alias("n"))
+    parts = 1 + (totals.agg(F.sum("n")).first()[0] or 0) // PART_WORDS
     shorter: list[FrequentPhrases] = []
     found = []
     for size in range(1, MOST_WORDS + 1):
-        counts = indexes.mapInArrow(_phrase_counter(size, shorter), "lang string, phrase string, n bigint")
-        frequent = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+        packed = indexes.mapInArrow(_phrase_counter(size, shorter, parts), "lang string, part int, phrases array<string>, counts array<bigint>")
+        frequent = packed.groupBy("lang", "part").applyInArrow(_sum_counts(least_count), "lang string, phrase string, n bigint")
         frequent.write.parquet(f"{work}/words={size}")
-        found.append(docs.sparkSession.read.schema("lang string, phrase string, n bigint").parquet(f"{work}/words={size}"))
+        found.append(read.schema("lang string, phrase string, n bigint").parquet(f"{work}/words={size}"))
         if size < MOST_WORDS:
             shorter.append(FrequentPhrases(found[-1]))
-    return reduce(DataFrame.unionByName, found), indexes.groupBy("lang").agg(F.sum("words").alias("n"))
+    return reduce(DataFrame.unionByName, found), totals
 
 
 def _cut_scores(counts: DataFrame, longest: DataFrame) -> DataFrame:

@@ -124,6 +124,7 @@ def slow_collocations(rows, least, most):
 @pytest.mark.parametrize("shard_words,most", [(4_000_000, 2000), (50, 7)])
 def test_collocations_equal_brute_force(spark, monkeypatch, shard_words, most):
     monkeypatch.setattr(collocations, "SHARD_WORDS", shard_words)
+    monkeypatch.setattr(collocations, "PART_WORDS", shard_words)
     docs, rows = made_up_docs(spark)
     got = collocations.mine_collocations(docs, least_count=10, most=most)
     assert sorted(map(tuple, got.collect())) == slow_collocations(rows, 10, most)
