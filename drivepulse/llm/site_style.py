@@ -9,18 +9,20 @@ score low; such branches are cut from every page of the host.
 
 Two things are known beforehand: what names itself navigation, footer, advert,
 form or comment has no importance, and an ``article`` or ``main`` element holds
-the content, so of its text only the lesser part can be cut.  Names such as ``right-sidebar`` on what holds the page's ``main`` or
-longest ``article`` tell of the layout and do not count, nor does a form around
-them.  Branches seen on fewer than ``MIN_PAGES`` pages of a host are kept, as
+the content.  Of its text only whole boxes can be cut, and only the lesser part:
+headings and paragraphs that repeat belong to the story.  Names such as
+``right-sidebar`` on what holds the page's ``main`` or longest ``article`` tell of
+the layout and do not count, nor does a form around them.  Branches seen on fewer than ``MIN_PAGES`` pages of a host are kept, as
 they show no pattern yet.
 
 A null page gives an empty text.  Pages without a readable host count as one
-host.
+host.  Repeated rows count one by one.  A "<" that starts no tag is text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -40,8 +42,9 @@ CONTENT_WEIGHT = 0.9
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|svg|textarea|select|iframe|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|</?[a-z][^>]*>|<[!?][^>]*>",
+    # No part but a quoted value runs past the next "<", so that a page is read in linear time.
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|</?[a-z][^<>]*+>|<[!?][^<>]*+>",
     re.S | re.I,
 )
 _CLASS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -49,6 +52,8 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins k
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOISE_TAGS = frozenset("head title nav header footer aside button menu dialog".split())
 _CONTENT_TAGS = frozenset(("article", "main"))
+#: Elements that may be a box of their own inside an article; headings and paragraphs belong to the story.
+_BOX_TAGS = frozenset("div section details fieldset table".split())
 _NOISE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header login "
     "menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe widget".split()
@@ -57,34 +62,43 @@ _NOISE_NAMES = frozenset(
 _PAGE_TAGS = frozenset(("html", "body", "main"))
 _COMMENT_NAMES = frozenset(("comment", "comments"))
 _DIGITS = re.compile(r"[0-9]+")
-_OWN_NAMES = re.compile(r"#[^/]*")
+#: A longer branch goes on from its hash, so that deeply nested pages take little memory.
+_LONGEST_BRANCH = 1000
 _NAME_PARTS = re.compile(r"[^a-z0-9]+")
 
 
-def text_blocks(html: str) -> list[tuple[str, str, int]]:
-    """``(branch, text, known)`` in page order; known is -1 for noise, 1 for content, 0 if the markup does not say."""
+#: The path of an element by all names, and by those alone that pages share.
+Branch = tuple[str, str]
+
+
+def text_blocks(html: str) -> list[tuple[Branch | None, str, int]]:
+    """``(branch, text, known)`` in page order; known is -1 for noise, 1 for content, 0 if the markup does not say.
+
+    Text in ``article`` and ``main`` has the branch of the box that holds it, and none if it stands in no box.
+    """
     blocks, layout = _read_page(html, frozenset())
     return _read_page(html, layout)[0] if layout else blocks
 
 
-def _read_page(html: str, layout: frozenset) -> tuple[list[tuple[str, str, int]], frozenset]:
+def _read_page(html: str, layout: frozenset) -> tuple[list[tuple[Branch | None, str, int]], frozenset]:
     """Text blocks, and the elements that only seem noise by name, as they hold the page's ``main`` or longest ``article``.
 
     ``layout`` holds such elements from an earlier reading, as ``(tag, names)``.
     """
-    blocks: list[tuple[str, str, int]] = []
+    blocks: list[tuple[Branch | None, str, int]] = []
     held: list[str] = []
     # Text length of each outermost article or main element, whether it is a main, and the noise names around it.
     contents: list[list] = []
-    # Tag, branch, known (-2 for noise by tag), place in contents, and the element if it is noise by name.
-    stack: list[tuple] = [("", "", 0, -1, None)]
+    # Tag, branch, known (-2 for noise by tag), place in contents, the element if it is noise by name, and the branch that judges it.
+    stack: list[tuple] = [("", ("", ""), 0, -1, None, ("", ""))]
+    open_tags: Counter[str] = Counter()
 
     def close_block() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            _, branch, known, content, _ = stack[-1]
-            blocks.append((branch, text, max(known, -1)))
+            _, _, known, content, _, judged_by = stack[-1]
+            blocks.append((judged_by, text, max(known, -1)))
             if content >= 0:
                 contents[content][0] += len(text)
 
@@ -100,18 +114,20 @@ def _read_page(html: str, layout: frozenset) -> tuple[list[tuple[str, str, int]]
         if tag in _VOID:
             continue
         if token[2]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
+            while open_tags[tag]:
+                closed = stack.pop()[0]
+                open_tags[closed] -= 1
+                if closed == tag:
                     break
             continue
         if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack[-1][0] == tag:
-            stack.pop()
+            open_tags[stack.pop()[0]] -= 1
         elif tag == "body" and stack[-1][0] == "head":
-            stack.pop()
+            open_tags[stack.pop()[0]] -= 1
         named = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _CLASS.findall(token[4])] if token[4] else []
         names = " ".join(value for _, value in named)
-        _, branch, known, content, _ = stack[-1]
+        _, branch, known, content, _, judged_by = stack[-1]
+        branch = _longer(branch, tag, named)
         noise = None
         if tag in _NOISE_TAGS and not (tag == "header" and known == 1):
             known, content = -2, -1
@@ -126,7 +142,11 @@ def _read_page(html: str, layout: frozenset) -> tuple[list[tuple[str, str, int]]
             content = len(contents)
             contents.append([0, tag == "main", around])
             known = known or 1
-        stack.append((tag, f"{branch}/{tag}{_label(named)}" if named else f"{branch}/{tag}", known, content, noise))
+            judged_by = None
+        elif known <= 0 or tag in _BOX_TAGS:
+            judged_by = branch
+        stack.append((tag, branch, known, content, noise, judged_by))
+        open_tags[tag] += 1
     if at < len(html):
         held.append(html[at:])
     close_block()
@@ -134,18 +154,15 @@ def _read_page(html: str, layout: frozenset) -> tuple[list[tuple[str, str, int]]
     return blocks, frozenset().union(*(around for length, is_main, around in contents if length and (is_main or length == longest)))
 
 
-def _label(named: list[tuple[str, str]]) -> str:
-    """Names of an element in its branch; after ``#`` those that may be the page's own: ids and numbered classes."""
+def _longer(branch: Branch, tag: str, named: list[tuple[str, str]]) -> Branch:
+    """The branch of an element below ``branch``.  Ids and numbered classes may be the page's own, so pages don't share them."""
     shared, own = [], []
     for kind, value in named:
         for name in value.replace("/", "|").replace("#", "|").split():
             (own if kind == "id" or _DIGITS.search(name) else shared).append(name)
-    return "".join(f"{mark}{' '.join(some)}" for mark, some in ((".", shared), ("#", own)) if some)
-
-
-def _branches(branch: str) -> tuple[str, ...]:
-    """The branch by all names, and by those alone that pages share."""
-    return (branch, _OWN_NAMES.sub("", branch)) if "#" in branch else (branch,)
+    full, common = (b if len(b) < _LONGEST_BRANCH else f"{_key(b):x}" for b in branch)
+    step = f"/{tag}.{' '.join(shared)}" if shared else f"/{tag}"
+    return (f"{full}{step}#{' '.join(own)}" if own else full + step), common + step
 
 
 def _key(value: str) -> int:
@@ -164,8 +181,8 @@ def page_branches(pages: DataFrame) -> DataFrame:
             rows = []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
                 branches: dict[str, list[str]] = {}
-                for full, text, _ in text_blocks(html.as_py() or ""):
-                    for branch in _branches(full):
+                for names, text, _ in text_blocks(html.as_py() or ""):
+                    for branch in set(names or ()):
                         branches.setdefault(branch, []).append(text)
                 rows += [(host, _key(b), _key("\n".join(texts)), len(texts)) for b, texts in branches.items()]
             columns = list(zip(*rows)) or [[]] * 4
@@ -192,14 +209,14 @@ def branch_importance(branches: DataFrame) -> DataFrame:
     return both.select("host", "branch", "pages", importance.alias("importance"))
 
 
-def _kept(blocks: list[tuple[str, str, int]], cut: frozenset[int]) -> list[str]:
+def _kept(blocks: list[tuple[Branch | None, str, int]], cut: frozenset[int]) -> list[str]:
     """Texts of a page without noise and without the branches to cut.
 
     What frames an article is less than the article: where the branches to cut
     hold most of the text in ``article`` and ``main``, the site has many copies
     of that text, and all of it is kept.
     """
-    judged = [(text, known, bool(cut) and any(_key(b) in cut for b in _branches(branch))) for branch, text, known in blocks if known >= 0]
+    judged = [(text, known, bool(cut) and any(_key(b) in cut for b in branch or ())) for branch, text, known in blocks if known >= 0]
     inside = sum(len(text) for text, known, _ in judged if known)
     copies = 2 * sum(len(text) for text, known, low in judged if known and low) > inside
     return [text for text, known, low in judged if not low or known and copies]
