@@ -8,8 +8,9 @@ and the pooled state gives the window's score.  Windows overlap by half and
 cover the whole text; a document scores as its most toxic window.
 
 Texts shorter than a window are filled up with neutral words, so null and empty
-texts get a score too.  Without labels of both kinds the evidence is empty and
-every text scores alike.
+texts get a score too.  Without labelled documents there is nothing to learn, and
+every text scores 0; with labels of one kind only, all texts score much alike.
+Repeated rows are scored one by one.
 """
 
 from __future__ import annotations
@@ -185,11 +186,13 @@ def _adam(net: Network, grads: dict, moments: dict, step: int, rate: float) -> N
 
 
 class Model:
-    def __init__(self, evidence: Evidence, network: Network):
+    def __init__(self, evidence: Evidence, network: Network | None):
         self.evidence, self.network = evidence, network
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Score of each text, 0 to 1: that of its most toxic window."""
+        if self.network is None:
+            return np.zeros(len(texts))
         if len(self.evidence.places) > MOST_WORDS:
             self.evidence.forget()
         windows = [window_rows(self.evidence.rows(words_of(t))) for t in texts]
@@ -211,6 +214,8 @@ def train(texts: list[str | None], toxic: np.ndarray, seed: int = 0) -> Model:
     document counts through its most toxic window so far.
     """
     docs = [words_of(t) for t in texts]
+    if not docs:
+        return Model(Evidence([], toxic), None)
     half = np.random.default_rng(seed).permutation(len(docs)) % 2
     inputs: list[np.ndarray] = [None] * len(docs)
     for side in (0, 1):
