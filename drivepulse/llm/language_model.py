@@ -18,6 +18,7 @@ Without any trusted document nothing can be judged and everything passes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,10 @@ from drivepulse.sources.tables import read_table
 ORDER = 4
 #: N-gram weights that one pass over the documents holds.
 SHARD_WEIGHTS = 1_000_000
+#: Characters that a task counts at once.
+COUNTED_CHARS = 1_000_000
+#: Ids of trusted documents that go to the tasks at once; more ids take more passes over the documents.
+IDS_PER_PASS = 1_000_000
 HIGH_QUANTILE = 0.998
 #: Characters of typical perplexity that every text is taken to have besides its own, as short texts vary much.
 TYPICAL_CHARS = 200
@@ -52,14 +57,26 @@ def _gram_keys(codes: np.ndarray, size: int) -> np.ndarray:
     return keys
 
 
+def _end_to_end(texts: Iterator[str | None]) -> Iterator[str]:
+    """Padded texts in strings of some ``COUNTED_CHARS`` characters; only a text may make one longer."""
+    held, size = [""], 0
+    for text in filter(None, texts):
+        held.append(text)
+        size += len(text)
+        if size >= COUNTED_CHARS:
+            yield _START.join([*held, ""])
+            held, size = [""], 0
+    if size:
+        yield _START.join([*held, ""])
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
     """``(gram, n)``: counts of all character runs of length ORDER."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t for t in batch.column(0).to_pylist() if t]
-            for at in range(0, len(texts), 500):
-                held = _START.join(["", *texts[at : at + 500], ""])
+        for whole in _end_to_end(t.as_py() for batch in batches for t in batch.column(0)):
+            for at in range(0, len(whole) - ORDER + 1, COUNTED_CHARS):
+                held = whole[at : at + COUNTED_CHARS + ORDER - 1]
                 codes = _codes(held)
                 keys = _gram_keys(codes, ORDER)
                 _, first, n = np.unique(keys, return_index=True, return_counts=True)
@@ -178,6 +195,16 @@ def perplexities(docs: DataFrame, weights: DataFrame, unseen: float) -> DataFram
     return sums.select("row_key", "doc_id", "lang", "chars", F.exp(mean).alias("perplexity"))
 
 
+def _trusted_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """Texts of the trusted documents.  Their ids go to the texts in passes, so that no text is shuffled."""
+    passes = max(1, -(-trusted_ids.count() // IDS_PER_PASS))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
+    texts = docs.select("doc_id", "text")
+    return reduce(DataFrame.unionByName, [
+        texts.join(F.broadcast(trusted_ids.where(part == i)), "doc_id", "left_semi") for i in range(passes)
+    ])
+
+
 def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """``(row_key, doc_id, lang, perplexity, highest, accepted)`` of every document.
 
@@ -185,7 +212,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "perplexities")
-    weights, unseen = fit(docs.join(trusted_ids, "doc_id", "left_semi"))
+    weights, unseen = fit(_trusted_texts(docs, trusted_ids))
     perplexities(docs, weights, unseen).write.parquet(path)
     scored = spark.read.parquet(path).withColumn("language", F.coalesce("lang", F.lit("")))
     trusted = scored.where("chars > 0").join(trusted_ids, "doc_id", "left_semi")
