@@ -45,6 +45,10 @@ def _symbols(token: str) -> str:
     return body[:-1] + chr(ord(body[-1]) + _FINAL)
 
 
+#: Words, and pairs of tokens, that one Python worker keeps: some 50 MB each, as it may serve other work next.
+MOST_KEPT = 250_000
+
+
 class WordBpe:
     """Encoder and decoder for one vocabulary file with word-end tokens."""
 
@@ -70,7 +74,7 @@ class WordBpe:
         names = {i: t for t, i in (vocab | self.special).items()}
         self.text_table = OffsetTable([names.get(i, "") + " " for i in range(max(names) + 1)])
         self.number_table = OffsetTable([f"{i} " for i in range(max(names) + 1)])
-        self.cache = PieceCache(self._encode_piece)
+        self.cache = PieceCache(self._encode_piece, MOST_KEPT)
 
     def _stays_apart(self, left: int, right: int) -> bool:
         """Whether merging the text of both tokens ends in exactly these two.
@@ -97,7 +101,7 @@ class WordBpe:
                 before, a = (made_a[0], 1), made_a[2]
             else:
                 before, b = (made_b[0], 2), made_b[1]
-        if len(self.pairs) > 1_000_000:
+        if len(self.pairs) > MOST_KEPT:
             self.pairs.clear()
         self.pairs[left, right] = apart
         return apart

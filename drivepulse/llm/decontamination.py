@@ -8,8 +8,8 @@ a block.  A candidate counts if the document's shingles hold at least
 ``min_containment`` of the item's distinct shingles.
 
 An item of fewer than five words has one shingle, its whole word sequence, and
-is found wherever a document has these words in a row; so an item of one common
-word matches most documents.
+is found wherever a document has these words in a row.  An item of one common word
+matches most documents, so such short items are reported but remove no document.
 
 Null and empty texts match nothing; repeated items are reported each; an empty
 table on either side gives no rows.  Rows without a doc_id are searched too.
@@ -92,14 +92,14 @@ class ItemIndex:
         return out
 
 
-def find_items(docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """One row for each document and item whose shingles the document holds."""
+def find_items(docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT, min_words: int = 1) -> DataFrame:
+    """One row for each document and item of at least ``min_words`` words whose shingles the document holds."""
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     found = None
     for i in range(passes):
         rows = items.where(part == i).select("item_id", "text").collect()
-        index = ItemIndex([(r["item_id"], r["text"]) for r in rows])
+        index = ItemIndex([(r["item_id"], r["text"]) for r in rows if len(word_hashes(r["text"] or "")) >= min_words])
 
         def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -118,9 +118,9 @@ def find_items(docs: DataFrame, items: DataFrame, min_containment: float = MIN_C
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; each row is judged by its own text, with or without a doc_id."""
+    """The documents that hold no benchmark item of a shingle or more; each row is judged by its own text, with or without a doc_id."""
     row_key = F.xxhash64("doc_id", "text")
-    found = find_items(docs.select(row_key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("_found")).distinct()
+    found = find_items(docs.select(row_key.alias("doc_id"), "text"), items, min_words=SHINGLE_WORDS).select(F.col("doc_id").alias("_found")).distinct()
     return docs.join(found, row_key == F.col("_found"), "left_anti").select(docs.columns)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-#: Pieces kept by one Python worker, about 200 MB.
+#: Pieces kept by one Python worker unless the encoder sets another number, about 200 MB.
 MOST_PIECES = 1_000_000
 #: Characters of the longest piece that is kept.
 LONGEST_PIECE = 64
@@ -17,9 +17,10 @@ class PieceCache(dict):
     starts afresh once it has been of little use for long.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], most: int = MOST_PIECES):
         super().__init__()
         self.encode = encode
+        self.most = most
         self.turned_away = 0
 
     def __missing__(self, piece: str) -> bytes:
@@ -29,10 +30,10 @@ class PieceCache(dict):
 
     def keep(self, pieces: list[str], ids: list[bytes]) -> None:
         """Add pieces encoded elsewhere, as far as there is room."""
-        if len(self) + len(pieces) <= MOST_PIECES:
+        if len(self) + len(pieces) <= self.most:
             self.update((p, i) for p, i in zip(pieces, ids) if len(p) <= LONGEST_PIECE)
             return
         self.turned_away += len(pieces)
-        if self.turned_away > 20 * MOST_PIECES:
+        if self.turned_away > 20 * self.most:
             self.turned_away = 0
             self.clear()

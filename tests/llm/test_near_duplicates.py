@@ -132,7 +132,9 @@ def test_items_found_equal_exact_containment(spark):
     assert got == sorted(expected) and len(got) > 50
     clean = decontamination.without_items(docs, table)
     assert clean.columns == docs.columns
-    assert {r["doc_id"] for r in clean.collect()} == set(texts) - {d for d, _, _ in expected}
+    # Items of fewer than five words are reported, but too common to remove a document.
+    long = {item for item, text in items if len((text or "").split()) >= 5}
+    assert {r["doc_id"] for r in clean.collect()} == set(texts) - {d for d, item, _ in expected if item in long}
 
 
 @pytest.mark.parametrize("starts", [None, [3, 5]])

@@ -1,6 +1,7 @@
 """Page extraction on made-up pages, the character model's laws, and held-out accuracy of the classifiers."""
 
 import random
+import time
 from itertools import product
 
 import numpy as np
@@ -42,6 +43,23 @@ def test_boxes_repeated_within_main_are_cut_but_copied_articles_are_not(spark):
     assert all(text in got[100 + i] for i, text in enumerate(copies))
 
 
+def test_lines_that_stories_share_stay(spark):
+    made_up = (
+        "<div id='top'>Our site</div><article><h1>Dish %d</h1><p>Story %d about it.</p><h2>Ingredients</h2><ul><li>Salt</li><li>Root %d</li></ul>"
+        "<p>Serves four people.</p><div class='join'><h2>Our letter</h2><p>Join now</p></div></article>"
+    )
+    rows = [(i, "https://a.example/", made_up % (i, i, i)) for i in range(12)]
+    got = site_style.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r["text"] for r in got} == {f"Dish {i} Story {i} about it. Ingredients Salt Root {i} Serves four people." for i in range(12)}
+
+
+@pytest.mark.parametrize("part", ["<p", "x <b y ", "<p '", "<p '>'", "<div>", "<div></x>", "<!", '<a href="x', "<div id=a><i></div></b>"])
+def test_long_broken_pages_are_read_in_linear_time(part):
+    before = time.process_time()
+    site_style.text_blocks(part * (1_000_000 // len(part)))
+    assert time.process_time() - before < 20
+
+
 @pytest.mark.parametrize("around", [
     "<body class='single right-sidebar'>%s",
     "<body><div class='content-sidebar-wrap'>%s</div>",
@@ -82,6 +100,13 @@ def test_character_probabilities_add_up_to_one(spark):
         assert sum(chances) == pytest.approx(1.0, abs=1e-6)
 
 
+def test_counts_do_not_depend_on_how_much_is_counted_at_once(spark, monkeypatch):
+    docs, _ = made_up_corpus(spark)
+    once = sorted(map(tuple, language_model.count_grams(docs).collect()))
+    monkeypatch.setattr(language_model, "COUNTED_CHARS", 50)
+    assert sorted(map(tuple, language_model.count_grams(docs).collect())) == once
+
+
 def test_good_text_is_kept_and_junk_rejected(spark):
     docs, good = made_up_corpus(spark)
     trusted = docs.where("doc_id < 300 and doc_id % 2 = 0").select("doc_id")
@@ -142,6 +167,18 @@ def test_toxicity_on_unseen_comments(spark):
     assert toxicity.score_documents(docs.limit(0), model).count() == 0
 
 
+def test_toxicity_without_labelled_documents(spark):
+    docs = spark.createDataFrame([(1, "a word"), (2, None), (2, None)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
+    for some in (docs, docs.limit(0)):
+        rows = toxicity.training_rows(some, labels)
+        model = toxicity.train(rows["text"].tolist(), rows["toxic"].to_numpy(np.float64))
+        assert [r["score"] for r in toxicity.score_documents(some, model).collect()] == [0.0] * some.count()
+    one_kind = toxicity.train(["only clean", "texts here"], np.zeros(2))
+    scores = one_kind.scores(["clean", "", None])
+    assert ((scores >= 0) & (scores <= 1)).all()
+
+
 def test_toxicity_does_not_depend_on_the_words_kept(monkeypatch):
     model = toxicity.train(*made_up_comments(200, 1))
     texts, _ = made_up_comments(120, 2)
