@@ -47,8 +47,10 @@ SHARD_WORDS = 2_000_000
 PART_WORDS = 1_000_000
 _MOST_FILTER_BITS = 27
 _BOUNDARY = b"."
-_INDEX_DDL = "lang string, vocabulary array<string>, before binary, words bigint"
-_INDEX = pa.schema([("lang", pa.string()), ("vocabulary", pa.list_(pa.string())), ("before", pa.binary()), ("words", pa.int64())])
+# Many words, phrases or counts travel as one value, so that Spark handles few large values instead of many small ones.
+_INDEX_DDL = "lang string, vocabulary string, before binary, words bigint"
+_INDEX = pa.schema([("lang", pa.string()), ("vocabulary", pa.string()), ("before", pa.binary()), ("words", pa.int64())])
+_PACKED_DDL = "lang string, part int, phrases string, counts binary"
 _COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
 
@@ -85,14 +87,14 @@ class Shard:
         self.parts.append(np.fromiter(map(self.ids.__getitem__, words), np.int32, len(words)))
         self.size += len(words)
 
-    def index(self) -> tuple[list[str], np.ndarray]:
-        """Vocabulary by id, and for each place, ordered by the words from there on, the word before it."""
+    def index(self) -> tuple[str, np.ndarray]:
+        """Vocabulary by id, a space between words, and for each place, ordered by the words from there on, the word before it."""
         text = np.concatenate(self.parts)
         text = text[(text != 0) | (np.roll(text, 1) != 0)]
         order = np.arange(len(text))
         for ahead in range(MOST_WORDS - 1, -1, -1):
             order = order[_stable_order(np.roll(text, -ahead)[order])]
-        return [w.decode() for w in self.ids], np.roll(text, 1)[order]
+        return b" ".join(self.ids).decode(), np.roll(text, 1)[order]
 
 
 def phrases(before: np.ndarray, size: int, frequent: Callable[[list[np.ndarray]], np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -103,7 +105,7 @@ def phrases(before: np.ndarray, size: int, frequent: Callable[[list[np.ndarray]]
     source = _stable_order(before)
     first = before[source]
     starts = np.flatnonzero(np.diff(first, prepend=-1))
-    interval = np.cumsum(np.diff(first, prepend=first[:1]) != 0)
+    interval = np.cumsum(np.diff(first, prepend=first[:1]) != 0, dtype=np.int32)
     words = [first[starts]]
     alive = words[0] != 0
     for _ in range(size - 1):
@@ -113,7 +115,7 @@ def phrases(before: np.ndarray, size: int, frequent: Callable[[list[np.ndarray]]
         starts = np.flatnonzero(new)
         inner, outer = right_part[starts], interval[starts]
         words = [first[starts], *(w[inner] for w in words)]
-        alive, interval = alive[inner] & alive[outer], np.cumsum(new) - 1
+        alive, interval = alive[inner] & alive[outer], np.cumsum(new, dtype=np.int32) - 1
     return [w[alive] for w in words], np.diff(starts, append=len(before))[alive]
 
 
@@ -175,17 +177,21 @@ def _phrase_counter(size: int, shorter: list[FrequentPhrases], parts: int) -> Ca
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                lang, vocabulary = batch["lang"][i].as_py(), batch["vocabulary"][i].values
-                hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in vocabulary.to_pylist()], np.uint64)
+                lang, held = batch["lang"][i].as_py(), batch["vocabulary"][i].as_py().split(" ")
+                vocabulary = pa.array(held)
+                hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in held), np.uint64, len(held))
                 tests = [f.test(lang, hashes) for f in shorter]
                 before = np.frombuffer(batch["before"][i].as_buffer(), np.int32)
                 words, counts = phrases(before, size, lambda words: tests[len(words) - 1](words))
                 part = (_joined_hashes(np.uint64(0), hashes, words) % np.uint64(parts)).astype(np.int64)
                 order = _stable_order(part)
-                ends = pa.array(np.searchsorted(part[order], np.arange(parts + 1)), pa.int32())
                 texts = pc.binary_join_element_wise(*(vocabulary.take(pa.array(w[order])) for w in words), " ")
-                columns = [pa.array([lang] * parts), pa.array(range(parts), pa.int32()), pa.ListArray.from_arrays(ends, texts),
-                           pa.ListArray.from_arrays(ends, pa.array(counts[order], pa.int64()))]
+                ends = np.searchsorted(part[order], np.arange(parts + 1))
+                used = np.flatnonzero(np.diff(ends))
+                counts = counts[order].astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends[np.append(used, parts)], pa.int32()), texts)
+                columns = [pa.array([lang] * len(used), pa.string()), pa.array(used, pa.int32()), pc.binary_join(lists, "\n"),
+                           pa.array([counts[ends[p] : ends[p + 1]].tobytes() for p in used], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "part", "phrases", "counts"])
 
     return count_phrases
@@ -193,7 +199,8 @@ def _phrase_counter(size: int, shorter: list[FrequentPhrases], parts: int) -> Ca
 
 def _sum_counts(least_count: int) -> Callable:
     def sum_counts(rows: pa.Table) -> pa.Table:
-        flat = pa.table({"phrase": pc.list_flatten(rows["phrases"]), "n": pc.list_flatten(rows["counts"])})
+        counts = np.concatenate([np.frombuffer(c.as_buffer(), np.int32) for c in rows["counts"]]).astype(np.int64)
+        flat = pa.table({"phrase": pc.list_flatten(pc.split_pattern(rows["phrases"], "\n")), "n": counts})
         total = flat.group_by("phrase").aggregate([("n", "sum")])
         total = total.filter(pc.greater_equal(total["n_sum"], least_count))
         return pa.table([pa.array([rows["lang"][0].as_py()] * len(total), pa.string()), total["phrase"], total["n_sum"]], schema=_COUNTS)
@@ -212,7 +219,7 @@ def count_frequent_phrases(docs: DataFrame, least_count: int = LEAST_COUNT) -> t
     shorter: list[FrequentPhrases] = []
     found = []
     for size in range(1, MOST_WORDS + 1):
-        packed = indexes.mapInArrow(_phrase_counter(size, shorter, parts), "lang string, part int, phrases array<string>, counts array<bigint>")
+        packed = indexes.mapInArrow(_phrase_counter(size, shorter, parts), _PACKED_DDL)
         frequent = packed.groupBy("lang", "part").applyInArrow(_sum_counts(least_count), "lang string, phrase string, n bigint")
         frequent.write.parquet(f"{work}/words={size}")
         found.append(read.schema("lang string, phrase string, n bigint").parquet(f"{work}/words={size}"))
