@@ -18,6 +18,7 @@ only those ``k`` rows reach the driver between rounds.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -143,6 +144,41 @@ def assign(df: DataFrame, centers: Centers, values: Sequence[str] | None = None)
     )
 
 
+def assign_by_version(df: DataFrame, versions: dict[int, Centers], version: str, values: Sequence[str] | None = None) -> DataFrame:
+    """Like ``assign``, with the centre set that a row's ``version`` column names.
+
+    The sets go to the tasks in groups of a bounded size; each group reads its own versions only.
+    """
+    names = list(values) if values is not None else value_names()
+    numbers = sorted(versions)
+    size = max([len(c) * len(names) for c in versions.values()], default=1)
+    step = max(1, MAX_CENTER_VALUES // size)
+    parts = [
+        _assign_versions(df.where(F.col(version).between(group[0], group[-1])), {v: versions[v] for v in group}, version, names)
+        for group in (numbers[i : i + step] for i in range(0, len(numbers), step))
+    ]
+    return reduce(DataFrame.unionByName, parts) if parts else assign(df.limit(0), [(0, [0.0] * len(names))], names)
+
+
+def _assign_versions(df: DataFrame, versions: dict[int, Centers], version: str, names: list[str]) -> DataFrame:
+    sets = {v: (np.array([c for c, _ in centers], np.int32), np.array([x for _, x in centers])) for v, centers in versions.items()}
+    squared_distances, blocks = _distance_kernels(_BLOCK_CELLS)
+
+    @F.pandas_udf("struct<cluster:int,d2:double>")
+    def nearest_of_version(number: pd.Series, *cols: pd.Series) -> pd.DataFrame:
+        x = np.column_stack([c.to_numpy(dtype=np.float64, na_value=np.nan) for c in cols])
+        best, dist = np.empty(len(x), np.int32), np.empty(len(x))
+        for v, rows in number.groupby(number).indices.items():
+            ids, mat = sets[v]
+            for a, b in blocks(len(rows), len(ids)):
+                d2 = squared_distances(x[rows[a:b]], mat)
+                best[rows[a:b]], dist[rows[a:b]] = ids[d2.argmin(axis=1)], d2.min(axis=1)
+        return pd.DataFrame({"cluster": best, "d2": dist})
+
+    near = df.withColumn("_near", nearest_of_version(version, *names))
+    return near.select("*", "_near.cluster", "_near.d2").drop("_near")
+
+
 def cluster_sums(assigned: DataFrame, values: Sequence[str] | None = None,
                  weight: str | None = None) -> dict[int, tuple[float, list[float]]]:
     """Per cluster: (count or total weight, per-feature sums), at most k rows collected."""
@@ -156,16 +192,13 @@ def cluster_sums(assigned: DataFrame, values: Sequence[str] | None = None,
     return {int(r["cluster"]): (float(r["_n"]), [float(r[n]) for n in names]) for r in rows}
 
 
-def assign_and_sum(points: DataFrame, centers: Centers, values: Sequence[str] | None = None,
-                   max_collected_rows: int = 20_000) -> dict[int, tuple[float, list[float]]]:
+def assign_and_sum(points: DataFrame, centers: Centers, values: Sequence[str] | None = None) -> dict[int, tuple[float, list[float]]]:
     """Per cluster (count, per-feature sums) of the points' nearest centres, in one pass.
 
     Each task assigns its rows and keeps one running (count, sums) per
-    cluster, so a task emits at most ``k`` rows.  When ``partitions * k``
-    stays within ``max_collected_rows`` those partials are summed on the
-    driver (a single stage, no shuffle); otherwise Spark sums them per
-    cluster and feature first.  Null values add nothing to a sum, as in a
-    Spark ``sum``; assignment and tie rule equal ``nearest``.
+    cluster, so a task emits at most ``k`` rows, which Spark adds up.  Null
+    values add nothing to a sum, as in a Spark ``sum``; assignment and tie
+    rule equal ``nearest``.
     """
     names = list(values) if values is not None else value_names()
     ids = np.array([c for c, _ in centers], dtype=np.int32)
@@ -185,21 +218,9 @@ def assign_and_sum(points: DataFrame, centers: Centers, values: Sequence[str] |
         yield pd.DataFrame({"cluster": ids[used], "n": n[used], "sums": list(sums[used])})
 
     parts = points.select(*names).mapInPandas(partial, "cluster int, n double, sums array<double>")
-    if parts.rdd.getNumPartitions() * len(ids) <= max_collected_rows:
-        out: dict[int, tuple[float, np.ndarray]] = {}
-        for r in parts.collect():
-            n0, s0 = out.get(int(r["cluster"]), (0.0, np.zeros(len(names))))
-            out[int(r["cluster"])] = (n0 + float(r["n"]), s0 + np.array(r["sums"], dtype=np.float64))
-        return {c: (n, [float(v) for v in s]) for c, (n, s) in out.items()}
-    counts = {int(r["cluster"]): float(r["n"]) for r in parts.groupBy("cluster").agg(F.sum("n").alias("n")).collect()}
-    cells = (
-        parts.select("cluster", F.posexplode("sums").alias("i", "v"))
-        .groupBy("cluster", "i").agg(F.sum("v").alias("v")).collect()
-    )
-    out2 = {c: [0.0] * len(names) for c in counts}
-    for r in cells:
-        out2[int(r["cluster"])][int(r["i"])] = float(r["v"])
-    return {c: (counts[c], out2[c]) for c in counts}
+    # One expression for all features: this runs once a step, and 34 columns take longer to plan than to add up.
+    sums = F.expr(f"array({', '.join(f'sum(sums[{i}])' for i in range(len(names)))})")
+    return {r["cluster"]: (r["n"], r["sums"]) for r in parts.groupBy("cluster").agg(F.sum("n").alias("n"), sums.alias("sums")).collect()}
 
 
 def mean_update(centers: Centers, sums: dict[int, tuple[float, list[float]]]) -> tuple[Centers, dict[int, int]]:

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from drivepulse import schema as S
 from drivepulse.operators.readings import ingest
@@ -14,6 +15,7 @@ from drivepulse.plans.readings import ingest_readings
 from drivepulse.sources import files, tables
 from drivepulse.streaming import day_end_clustering as DEC
 from drivepulse.streaming.batch_answers import run_q1_stream
+from drivepulse.streaming.batch_client import BatchClient
 from drivepulse.streaming.common import run_until_caught_up
 from drivepulse.streaming.vault_failures import run_vault_failure_stream
 from tests import oracles
@@ -58,6 +60,43 @@ def test_clustering_in_one_trigger_per_envelope(spark, envelopes, scratch):
         np.testing.assert_allclose(r["centroid"], vector, rtol=1e-9, atol=1e-12)
 
 
+def test_client_goes_on_after_a_stop(spark, envelopes, scratch):
+    ids = [r["seq_id"] for r in envelopes.select("seq_id").orderBy("seq_id").collect()]
+    clusters, start = _centroids(data_dir("odd"))
+    bounds, initial = dict(zip(S.FEATURES, _bounds(data_dir("odd")))), list(zip(clusters, start.tolist()))
+
+    def client(name):
+        return BatchClient(spark, f"{scratch}/{name}", bounds, initial)
+
+    land(envelopes, f"{scratch}/whole", "all")
+    unbroken = client("unbroken")
+    unbroken.answer(f"{scratch}/whole/*", 1)
+    land(envelopes.where(f"seq_id <= {ids[1]}"), f"{scratch}/in", "a")
+    land(envelopes.where(f"seq_id <= {ids[3]}"), f"{scratch}/in", "b")
+    client("stopped").answer(f"{scratch}/in/*", 1, files_at_once=1)
+    half = rows_of_spark(client("stopped").answers())
+    assert [r[:2] for r in half] == [(i, 1) for i in ids[:4]]
+    land(envelopes, f"{scratch}/in", "c")
+    for session in (2, 3):
+        client("stopped").answer(f"{scratch}/in/*", session)
+    got = rows_of_spark(client("stopped").answers())
+    assert [r for r in got if r[1] == 1] == half
+    assert [(r[0], *r[2:]) for r in got] == [(r[0], *r[2:]) for r in rows_of_spark(unbroken.answers())]
+    assert {r[1] for r in got} == {1, 2}
+
+
+def test_new_centroids_give_new_answers(spark, envelopes, scratch):
+    folder = f"{scratch}/tables"
+    land(envelopes, folder, "drive_batches.parquet")
+    land(tables.feature_ranges(spark, data_dir("odd")), folder, "feature_ranges.parquet")
+    centroids = tables.initial_centroids(spark, data_dir("odd"))
+    land(centroids, folder, "initial_centroids.parquet")
+    before = rows_of_spark(DEC.q2_batch_answers(spark, folder))
+    centroids.withColumn("cluster", 49 - F.col("cluster")).coalesce(1).write.parquet(f"{scratch}/other")
+    spark.read.parquet(f"{scratch}/other").write.mode("overwrite").parquet(f"{folder}/initial_centroids.parquet")
+    assert rows_of_spark(DEC.q2_batch_answers(spark, folder)) != before
+
+
 def test_envelope_behind_a_later_one_is_answered(spark, envelopes, scratch):
     ids = [r["seq_id"] for r in envelopes.select("seq_id").orderBy("seq_id").collect()]
     land(envelopes.where(f"seq_id > {ids[1]}"), f"{scratch}/in", "newer")

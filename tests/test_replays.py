@@ -204,15 +204,12 @@ def test_stream_redelivery_changes_nothing(spark, few_envelopes, tmp_path):
     assert got == sorted(answers)
 
 
-@pytest.mark.parametrize("limit", [0, 20_000])
-def test_assign_and_sum_equals_assign_then_sum(spark, few_days, limit):
-    """Both paths of the one-pass sums (driver-side and Spark-side totals)
-    equal assigning first and summing with a Spark aggregate."""
+def test_assign_and_sum_equals_assign_then_sum(spark, few_days):
     from drivepulse.operators import clustering as CL
 
     scaled, centers = clustering._inputs(spark, few_days, ["serial_number", "date"])
     points = scaled.select(*clustering.VALUES).repartition(3)
-    one_pass = CL.assign_and_sum(points, centers, max_collected_rows=limit)
+    one_pass = CL.assign_and_sum(points, centers)
     two_step = CL.cluster_sums(CL.assign(points, centers))
     assert set(one_pass) == set(two_step)
     for cid, (n, sums) in two_step.items():
