@@ -3,7 +3,7 @@ and failure reports, late-arrival audit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drivepulse import schema as S
@@ -39,11 +39,27 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _merge_quarantine(spark: SparkSession, bad: DataFrame, path: str) -> None:
+    """Add bad rows to those stored of the same ingest batches.
+
+    Repeats are numbered, so that a delivery taken in again adds nothing, while
+    another part of an ingest batch leaves the rows of the first part in place.
+    """
+    fields = bad.columns
+    bad = bad.withColumn("copy", F.row_number().over(Window.partitionBy(*fields).orderBy(F.lit(1))))
+    stored = read_if_present(spark, path)
+    if stored is not None:
+        touched = stored.join(bad.select("ingest_batch").distinct(), "ingest_batch", "left_semi")
+        merged = new_work_dir(spark, "merged-quarantine")
+        touched.select(bad.columns).unionByName(bad).distinct().write.parquet(merged)
+        bad = spark.read.parquet(merged)
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_batch").parquet(path)
+
+
 def ingest_readings(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Split raw readings into the clean table and the quarantine table.
 
-    Both are written (clean by day, quarantine appended per ingest batch
-    with the same overwrite rule) and the clean table is returned as read
+    Both are written (clean by day, quarantine by ingest batch) and the clean table is returned as read
     back from storage.  A later delivery is merged with the stored rows of the
     days it touches; the merged days are written aside first, because a table
     cannot be read while it is overwritten.
@@ -56,13 +72,7 @@ def ingest_readings(spark: SparkSession, raw: DataFrame, clean_path: str, quaran
         R.ingest(stored.unionByName(clean.select(*S.READINGS_COLUMNS))).write.parquet(merged)
         clean = spark.read.parquet(merged)
     write_clean_table(clean, clean_path)
-    (
-        R.quarantine(raw)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_batch")
-        .parquet(quarantine_path)
-    )
+    _merge_quarantine(spark, R.quarantine(raw), quarantine_path)
     return read_clean_table(spark, clean_path)
 
 

@@ -87,6 +87,15 @@ CREDITS_SCHEMA = T.StructType(
     [T.StructField("name", T.StringType()), T.StructField("credits", T.IntegerType())]
 )
 
+INVENTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("serial_number", T.StringType()),
+        T.StructField("since", T.TimestampType()),
+        T.StructField("capacity_bytes", T.LongType()),
+        T.StructField("firmware", T.StringType()),
+    ]
+)
+
 POINTS_SCHEMA = T.StructType(
     [
         T.StructField("point_id", T.LongType()),

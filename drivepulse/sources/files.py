@@ -25,9 +25,16 @@ _CSV_OPTIONS = {
 }
 
 
-def write_readings_csv(readings: DataFrame, path: str) -> None:
-    """Readings as header CSV: UTC ISO dates, nulls as empty fields, spaces kept."""
-    readings.select(*S.READINGS_COLUMNS).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+def write_readings_csv(readings: DataFrame, path: str, folder_by: str | None = None) -> None:
+    """Readings as header CSV: UTC ISO dates, nulls as empty fields, spaces kept.
+
+    With ``folder_by`` each value of that column has files in a folder of its own.
+    """
+    rows, folders = readings.select(*S.READINGS_COLUMNS), []
+    if folder_by:
+        rows = readings.select(*S.READINGS_COLUMNS, F.col(folder_by).alias("folder")).repartitionByRange("folder", "serial_number")
+        folders = ["folder"]
+    rows.write.mode("overwrite").partitionBy(*folders).options(**_CSV_OPTIONS).csv(path)
 
 
 #: What the reader puts for a quoted empty field, so that it can be told from null.

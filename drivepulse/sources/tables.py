@@ -59,3 +59,7 @@ def course_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weighted_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "weighted_points", S.POINTS_SCHEMA)
+
+
+def drive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "drive_inventory", S.INVENTORY_SCHEMA)

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "drive_readings", "drive_batches", "initial_centroids", "feature_ranges",
-    "text_lines", "course_credits", "weighted_points",
+    "text_lines", "course_credits", "weighted_points", "drive_inventory",
 ]
 
 

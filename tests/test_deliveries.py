@@ -9,14 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from drivepulse import schema as S
-from drivepulse.operators.readings import ingest
+from drivepulse.operators.readings import ingest, quarantine
 from drivepulse.plans.batches import unnest_batches
 from drivepulse.plans.readings import ingest_readings
 from drivepulse.sources import files, tables
 from drivepulse.streaming import day_end_clustering as DEC
 from drivepulse.streaming.batch_answers import run_q1_stream
 from drivepulse.streaming.batch_client import BatchClient
+from drivepulse.streaming.closed_windows import report_closed_windows
 from drivepulse.streaming.common import run_until_caught_up
+from drivepulse.streaming.drive_files import check_readings_stream, take_in_drive_files, take_in_readings
 from drivepulse.streaming.vault_failures import run_vault_failure_stream
 from tests import oracles
 from tests.frames import data_dir, rows_of_spark
@@ -127,6 +129,62 @@ def test_two_ingests_equal_one(spark, scratch):
     assert rows_of_spark(stored.select(keys)) == rows_of_spark(ingest(raw).select(keys))
 
 
+def test_no_part_of_a_delivery_pushes_bad_rows_out(spark, scratch):
+    raw = tables.drive_readings(spark, data_dir("odd"))
+    bad = quarantine(raw)
+    parts = F.pmod(F.xxhash64(*raw.columns), F.lit(2))
+    for part in (0, 1, 1, 0):
+        ingest_readings(spark, raw.where(parts == part), f"{scratch}/clean", f"{scratch}/bad")
+    assert bad.count() > 100
+    assert rows_of_spark(spark.read.parquet(f"{scratch}/bad").select(bad.columns).distinct()) == rows_of_spark(bad.distinct())
+
+
+def test_drive_files_are_taken_in_once(spark, scratch):
+    raw = tables.drive_readings(spark, data_dir("odd")).limit(400).cache()
+    odd_texts = spark.createDataFrame(
+        [(None, text, text, 0, None, *[2**53 + 1] * len(S.FEATURES), 3) for text in ("", " a, \"b\"\n\u00e9 ", None)], S.READINGS_SCHEMA)
+    whole = raw.union(odd_texts)
+    parts = F.pmod(F.xxhash64("serial_number", "date"), F.lit(2))
+
+    def take_in():
+        return take_in_drive_files(spark, f"{scratch}/in/*", f"{scratch}/table", f"{scratch}/checkpoint", files_at_once=1)
+
+    for part in (0, 1):
+        files.write_readings_csv(whole.where(parts == part), f"{scratch}/in/{part}")
+        got = take_in()
+        assert got.count() == whole.where(parts <= part).count()
+    assert rows_of_spark(take_in()) == rows_of_spark(whole)
+
+
+def test_other_streams_are_refused_before_the_start(spark, scratch):
+    readings = tables.drive_readings(spark, data_dir("odd"))
+    with pytest.raises(ValueError, match="not a stream"):
+        check_readings_stream(readings)
+    land(readings.limit(1), f"{scratch}/in", "a")
+    stream = spark.readStream.schema(S.READINGS_SCHEMA).parquet(f"{scratch}/in/*")
+    assert check_readings_stream(stream) is stream
+    with pytest.raises(ValueError, match="vault_id"):
+        take_in_readings(stream.withColumn("vault_id", F.col("vault_id").cast("string")), f"{scratch}/table", f"{scratch}/checkpoint")
+    with pytest.raises(ValueError, match="order"):
+        check_readings_stream(stream.select(*reversed(stream.columns)))
+
+
+def test_each_window_is_reported_once_when_it_closes(spark, scratch):
+    def run(name, rows):
+        land(reading(spark, rows), f"{scratch}/in", name)
+        return report_closed_windows(spark, f"{scratch}/in/*", f"{scratch}/table", f"{scratch}/checkpoint").collect()
+
+    assert run("a", [(1, "x", 1, 1), (5, "y", 1, 1), (20, "healthy", 0, 1)]) == []
+    # Day 40 - 31 = 9: the windows from day -28 to -21 end by then.
+    early = run("b", [(5, "y", 1, 2), (10, "z", 1, 2), (40, "healthy", 0, 2)])
+    assert [r["total_failures"] for r in sorted(early, key=lambda r: r["window_start"])] == [1, 1, 1, 1, 2, 2, 2, 2]
+    # Day 80 - 31 = 49 closes all others.
+    late = run("c", [(12, "x2", 1, 3), (80, "healthy", 0, 3)])
+    assert set(early) < set(late)
+    assert len({(r["vault_id"], r["window_start"]) for r in late}) == len(late)
+    assert sum(r["total_failures"] for r in late) == 30 * 4
+
+
 def test_unnested_batches_are_appended_once(spark, envelopes, scratch):
     ids = [r["seq_id"] for r in envelopes.select("seq_id").orderBy("seq_id").collect()]
     whole = unnest_batches(spark, envelopes, f"{scratch}/flat1", f"{scratch}/bad1").count()
