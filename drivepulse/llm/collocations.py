@@ -42,7 +42,7 @@ PHRASES_PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
 
 #: Word ids of one shard; a longer document makes a longer shard.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 #: Counts are summed in parts of all phrases, one for each so many words of the corpus.
 PART_WORDS = 1_000_000
 _MOST_FILTER_BITS = 27
