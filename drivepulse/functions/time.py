@@ -24,15 +24,3 @@ def day_from_number(n: Column | str) -> Column:
     """Midnight (UTC) of day number ``n``."""
     col = F.col(n) if isinstance(n, str) else n
     return F.timestamp_seconds(col * F.lit(SECONDS_PER_DAY))
-
-
-def epoch_day(seconds: Column | str) -> Column:
-    """Midnight (UTC) of the day holding epoch second ``seconds``."""
-    col = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.timestamp_seconds(col - F.pmod(col, F.lit(SECONDS_PER_DAY)))
-
-
-def add_days(ts: Column, days: Column | int) -> Column:
-    """``ts`` shifted by whole days, exact in UTC."""
-    d = F.lit(days) if isinstance(days, int) else days
-    return F.timestamp_seconds(F.unix_seconds(ts) + d * F.lit(SECONDS_PER_DAY))

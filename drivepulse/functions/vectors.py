@@ -39,34 +39,3 @@ def vector_add(a: Column, b: Column) -> Column:
 
 def vector_scale(a: Column, divisor: Column) -> Column:
     return F.transform(a, lambda x: x / divisor)
-
-
-def unrolled_squared_distance(values: Sequence[Column], point: Sequence[float]) -> Column:
-    """Squared distance of scalar columns ``values`` to a literal point.
-
-    The terms are added in feature order, left to right.
-    """
-    total = None
-    for v, p in zip(values, point, strict=True):
-        diff = v - F.lit(float(p))
-        term = diff * diff
-        total = term if total is None else total + term
-    return total
-
-
-def nearest_of(values: Sequence[Column], centers: Sequence[tuple[int, Sequence[float]]]) -> Column:
-    """``struct(d2, cluster)`` of the nearest literal centre.
-
-    ``least`` over ``(d2, cluster)`` structs orders by distance, then by the
-    lower id, so ties go to the lowest cluster id.
-    """
-    if not centers:
-        raise ValueError("no centres to assign to")
-    terms = [
-        F.struct(
-            unrolled_squared_distance(values, vec).alias("d2"),
-            F.lit(int(cid)).cast("int").alias("cluster"),
-        )
-        for cid, vec in centers
-    ]
-    return terms[0] if len(terms) == 1 else F.least(*terms)

@@ -5,7 +5,6 @@ day, the top vaults of every day, and NF attached to each clean reading."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from drivepulse.operators import failures as FL
 from drivepulse.operators.readings import clean_readings
