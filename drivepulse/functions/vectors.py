@@ -1,11 +1,4 @@
-"""Vector arithmetic on ``array<double>`` columns and on column lists.
-
-Two forms are offered.  The array forms (``squared_distance``,
-``vector_add``, ...) use Spark's higher-order functions and suit vectors of
-any length.  The unrolled forms take a list of scalar columns and a small
-list of literal centroids and build plain arithmetic, which whole-stage code
-generation compiles; they carry the hot nearest-centroid path.
-"""
+"""Vector arithmetic on ``array<double>`` columns, by Spark's higher-order functions."""
 
 from __future__ import annotations
 
