@@ -45,8 +45,8 @@ def _symbols(token: str) -> str:
     return body[:-1] + chr(ord(body[-1]) + _FINAL)
 
 
-#: Words, and pairs of tokens, that one Python worker keeps: some 50 MB each, as it may serve other work next.
-MOST_KEPT = 250_000
+#: Words, and pairs of tokens, that one Python worker keeps: up to 100 MB each, as it may serve other work next.
+MOST_KEPT = 500_000
 
 
 class WordBpe:
