@@ -8,8 +8,8 @@ trigger may hold one delivery, a part of one or several: the deliveries are told
 by their ``ingest_batch`` number, so files and tasks do not matter.
 
 Each trigger logs, under its own number, what it adds to the counts, the latest
-date of each delivery, the failures it has counted, and how many readings came
-too late for any window.  A trigger run again replaces its own rows, so a restart
+date of each delivery, the failures it has counted, and how many readings of each
+delivery came too late for any window.  A trigger run again replaces its own rows, so a restart
 neither loses nor repeats anything.
 """
 
@@ -34,7 +34,7 @@ class VaultFailureCounter:
         self.counts = EpochLog(spark, f"{out_dir}/counts", "vault_id int, window_day bigint, added bigint")
         self.failures = EpochLog(spark, f"{out_dir}/failures", "serial_number string, day bigint")
         self.deliveries = EpochLog(spark, f"{out_dir}/deliveries", "ingest_batch bigint, latest bigint")
-        self.late = EpochLog(spark, f"{out_dir}/late_rows", "rows_dropped bigint")
+        self.late = EpochLog(spark, f"{out_dir}/late_rows", "ingest_batch bigint, rows_dropped bigint")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         dated = batch.where("date is not null").withColumn("day", day_number("date"))
@@ -45,7 +45,7 @@ class VaultFailureCounter:
         marks = known.select("ingest_batch", (F.max("latest").over(earlier) - WATERMARK_DAYS).alias("mark"))
         placed = dated.select("ingest_batch", "vault_id", "serial_number", "day", "failure").join(marks, "ingest_batch")
         too_late = F.col("day") + WINDOW_DAYS <= F.col("mark")
-        self.late.write(placed.agg(F.count_if(too_late).alias("rows_dropped")), epoch)
+        self.late.write(placed.groupBy("ingest_batch").agg(F.count_if(too_late).alias("rows_dropped")), epoch)
 
         first = F.min(F.struct("ingest_batch", "vault_id", "mark")).alias("first")
         failed = placed.where("failure = 1").groupBy("serial_number", "day").agg(first)

@@ -18,6 +18,7 @@ from drivepulse.streaming.batch_answers import run_q1_stream
 from drivepulse.streaming.batch_client import BatchClient
 from drivepulse.streaming.closed_windows import report_closed_windows
 from drivepulse.streaming.common import run_until_caught_up
+from drivepulse.streaming.delivery_intake import take_in_deliveries
 from drivepulse.streaming.drive_files import check_readings_stream, take_in_drive_files, take_in_readings
 from drivepulse.streaming.vault_failures import run_vault_failure_stream
 from tests import oracles
@@ -223,3 +224,25 @@ def test_csv_keeps_every_text(spark, scratch):
     assert arrive() == expected
     files.write_readings_csv(frame, f"{scratch}/in/b")
     assert arrive() == sorted(expected * 2, key=lambda r: tuple((x is None, repr(x)) for x in r))
+
+
+def test_intake_goes_on_after_a_stop(spark, scratch):
+    folder = data_dir("odd")
+    readings = tables.drive_readings(spark, folder).where("ingest_batch % 9 = 0")
+    land(readings, f"{scratch}/whole", "all")
+    whole = take_in_deliveries(spark, folder, f"{scratch}/whole/*", f"{scratch}/unbroken")
+    middle = readings.agg(F.percentile_approx("ingest_batch", 0.5)).first()[0]
+    land(readings.where(F.col("ingest_batch") <= middle), f"{scratch}/in", "a")
+    take_in_deliveries(spark, folder, f"{scratch}/in/*", f"{scratch}/stopped")
+    land(readings.where(F.col("ingest_batch") > middle), f"{scratch}/in", "b")
+    parts = take_in_deliveries(spark, folder, f"{scratch}/in/*", f"{scratch}/stopped")
+    for table in ("deliveries", "drives", "recent_failures"):
+        assert rows_of_spark(getattr(parts, table)()) == rows_of_spark(getattr(whole, table)())
+    bad, clean = parts.bad.read().count(), parts.readings.read().count()
+    log = parts.deliveries().agg(F.sum("rows"), F.sum("bad"), F.sum("added")).first()
+    assert tuple(log) == (readings.count(), bad, clean)
+    # The same rows delivered once more bring nothing new.
+    again = readings.where(F.col("ingest_batch") == middle).withColumn("ingest_batch", F.lit(10**9))
+    land(again, f"{scratch}/in", "c")
+    last = take_in_deliveries(spark, folder, f"{scratch}/in/*", f"{scratch}/stopped").deliveries().where("ingest_batch = 1000000000").first()
+    assert last["rows"] == last["bad"] + last["repeats"] and last["added"] == last["new_drives"] == last["moved_drives"] == 0

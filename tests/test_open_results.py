@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from drivepulse.plans import clustering, points, text
+from drivepulse.plans import clustering, points, scaling, text
 from drivepulse.schema import FEATURES
 from tests import oracles
 from tests.frames import data_dir
@@ -160,15 +160,19 @@ def test_cluster_drive_counts_approx_within_tolerance(spark, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_nearest_centroid_with_nf(spark, scale):
-    """With NF as a 35th value and centres at 0 there, NF adds the same
-    amount to every distance: the cluster is the plain nearest one and the
-    squared distance grows by NF squared."""
+    """Centroids get the mean failure count of the readings nearest to them, and readings are assigned again."""
     folder = data_dir(scale)
-    plain = {(r["serial_number"], r["date"]): (r["cluster"], r["distance"])
-             for r in clustering.nearest_centroid(spark, folder).collect()}
-    rows = clustering.nearest_centroid_with_nf(spark, folder).collect()
-    assert len(rows) == len(plain)
-    for r in rows:
-        cluster, dist = plain[(r["serial_number"], r["date"])]
-        assert r["cluster"] == cluster
-        assert r["distance"] ** 2 == pytest.approx(dist ** 2 + r["nf"] ** 2, rel=1e-9, abs=1e-9)
+    rows = clustering.nearest_centroid_with_nf(spark, folder, nf_weight=50.0).toPandas().set_index(["serial_number", "date"]).sort_index()
+    scaled = scaling.scaled_readings(spark, folder).toPandas().set_index(["serial_number", "date"]).sort_index()
+    assert rows.index.equals(scaled.index)
+    x = np.stack(scaled["features"])
+    cents = _table(folder, "initial_centroids").sort_values("cluster")
+    c, ids = cents[FEATURES].to_numpy(dtype=float), cents["cluster"].to_numpy()
+    d2 = ((x[:, None, :] - c[None]) ** 2).sum(axis=2)
+    first, nf = d2.argmin(axis=1), rows["nf"].to_numpy()
+    usual = np.array([nf[first == j].mean() if (first == j).any() else nf.mean() for j in range(len(c))])
+    d2 += ((nf[:, None] - usual[None]) * 50.0 / max(nf.max(), 1)) ** 2
+    np.testing.assert_allclose(rows["distance"] ** 2, d2.min(axis=1), rtol=1e-9, atol=1e-12)
+    assert (rows["cluster"].to_numpy() == ids[d2.argmin(axis=1)]).all()
+    if scale == "odd":  # the smallest scale has hardly any failures
+        assert (d2.argmin(axis=1) != first).any()
