@@ -47,6 +47,16 @@ def test_daily_centres_over_many_days(spark, many_days):
         assert r["centroid"] == pytest.approx([(r["cluster"] * 900 + (r["day"] - first).days % 90) / 1000] * 34)
 
 
+def test_decayed_centres_over_many_days(spark, many_days):
+    rows, jobs = jobs_of(spark, "decayed", lambda: clustering.decayed_centroid_update(spark, many_days).orderBy("day", "cluster").collect())
+    assert jobs < STEPS
+    for cluster, start in ((0, 0.0), (1, 1.0)):
+        path = [start, *((cluster * 900 + i % 90) / 1000 for i in range(STEPS))]
+        for i, r in enumerate(rows[cluster::2]):
+            assert (r["size"], r["weight"]) == (1, i + 2)
+            assert r["centroid"] == pytest.approx([np.mean(path[: i + 2])] * 34)
+
+
 @pytest.mark.parametrize("alpha", [None, 0.5])
 def test_same_centres_however_steps_are_shared_out(spark, scratch, alpha):
     rows = spark.range(400).selectExpr("id", "if(id < 100, 3, id % 17) as step", "sin(id) as _v0", "cos(id * 3) as _v1")
