@@ -10,6 +10,7 @@ from drivepulse import schema as S
 from drivepulse.operators import clustering as CL
 from drivepulse.operators.replay import replay, start_state
 from drivepulse.plans import clustering
+from drivepulse.streaming.day_end_clustering import DayEndClustering
 
 STEPS = 150
 CENTERS = [(0, [0.0] * 34), (1, [1.0] * 34)]
@@ -57,6 +58,22 @@ def test_decayed_centres_over_many_days(spark, many_days):
             assert r["centroid"] == pytest.approx([np.mean(path[: i + 2])] * 34)
 
 
+def test_many_day_ends_in_one_delivery(spark, scratch):
+    values = "transform(sequence(1, 34), x -> cast(id % 2 * 900 + id % 90 as bigint))"
+    state = f"named_struct('date', named_struct('seconds', 86400 * id), 'serial_number', concat('D', id % 3), 'model', 'm', 'failure', false, 'vault_id', 7, 'readings', {values})"
+    batch = spark.range(STEPS).selectExpr("id as seq_id", "false as last", "true as day_end", "array(7) as vault_ids", "array(0, 1) as cluster_ids", f"array({state}) as states")
+    engine = DayEndClustering(spark, f"{scratch}/out", {f: (0.0, 1000.0) for f in S.FEATURES}, CENTERS)
+    _, jobs = jobs_of(spark, "day ends", lambda: engine(batch, 0))
+    assert jobs < STEPS
+    moved = {(r["seq_id"], r["cluster"]): (r["n"], r["centroid"][0]) for r in engine.history().collect()}
+    assert len(moved) == 2 * STEPS
+    for i in range(STEPS):
+        assert moved[i, i % 2] == (1, pytest.approx((i % 2 * 900 + i % 90) / 1000))
+        assert moved[i, 1 - i % 2][0] == 0
+    sizes = {(r["seq_id"], r["cluster_id"]): r["size"] for r in engine.answer_rows().collect()}
+    assert all(sizes[i, 0] + sizes[i, 1] == min(i + 1, 3) for i in range(STEPS))
+
+
 @pytest.mark.parametrize("alpha", [None, 0.5])
 def test_same_centres_however_steps_are_shared_out(spark, scratch, alpha):
     rows = spark.range(400).selectExpr("id", "if(id < 100, 3, id % 17) as step", "sin(id) as _v0", "cos(id * 3) as _v1")
