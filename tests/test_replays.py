@@ -215,3 +215,18 @@ def test_assign_and_sum_equals_assign_then_sum(spark, few_days):
     for cid, (n, sums) in two_step.items():
         assert one_pass[cid][0] == n
         np.testing.assert_allclose(one_pass[cid][1], sums, rtol=1e-12, atol=1e-12)
+
+
+def test_packed_points_give_the_same_sums(spark):
+    from drivepulse.operators import clustering as CL
+
+    values = CL.value_names(3)
+    points = spark.range(25_000).selectExpr("sin(id) as _v0", "if(id % 7 = 0, null, cos(id)) as _v1", "id % 5 / 5 as _v2").repartition(3)
+    centers = [(2, [0.0, 0.5, 0.1]), (5, [0.5, 0.0, 0.9]), (9, [-0.5, 0.0, 0.4])]
+    blocks = CL.packed(points, values)
+    assert blocks.count() < 10
+    plain, packed = CL.assign_and_sum(points, centers, values), CL.assign_and_sum_packed(blocks, centers)
+    assert set(packed) == set(plain)
+    for cluster, (n, sums) in plain.items():
+        assert packed[cluster][0] == n
+        np.testing.assert_allclose(packed[cluster][1], sums, rtol=1e-12, atol=1e-12)
